@@ -5,6 +5,10 @@ rows are range-partitioned on the sort key, sorted inside each partition, number
 ``monotonically_increasing_id`` and shifted by the row counts of the earlier partitions (one
 small row per partition).  The remaining columns break ties, so the order is total and a
 recomputed partition numbers its rows the same way.
+
+The input is checkpointed first (to ``spark.checkpoint.dir``): the range sampler, the
+partition counts and the numbering then all read the same materialized rows instead of
+recomputing the input three times, and the lineage behind the ranking is cut.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above
 
 def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Number rows 1..n in ``order`` (ties broken by all other columns) without a single task."""
+    df = df.checkpoint(eager=True)
     cols = df.columns
     tiebreak = [F.col(c).asc_nulls_first() for c in cols]
     n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

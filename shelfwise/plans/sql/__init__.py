@@ -10,5 +10,36 @@ def available() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
 
 
-def load(name: str) -> str:
+def _read(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+# Shared building blocks a statement may embed as {{plan}} or {{report}}.
+REPORT_RANK = """
+SELECT *, row_number() OVER (
+  ORDER BY CASE priority WHEN 'stockout' THEN 1 WHEN 'critical_before_lead_time' THEN 2
+                         WHEN 'below_safety' THEN 3 WHEN 'replenish' THEN 4
+                         WHEN 'overstock_aging' THEN 5 WHEN 'no_recent_sales' THEN 6
+                         WHEN 'no_signal' THEN 7 ELSE 8 END,
+           recommended_qty DESC, sales_qty DESC, sku_no)::BIGINT AS plan_rank
+FROM ({plan}) AS p
+WHERE recommended_qty > 0 OR priority <> 'healthy'
+"""
+
+
+def _body(name: str) -> str:
+    text = _read(name).strip().rstrip(";")
+    return "\n".join(line for line in text.splitlines() if not line.startswith("--"))
+
+
+def load(name: str) -> str:
+    """The statement for ``name``; ``{{other}}`` embeds statement ``other`` as a subquery body
+    and ``{{report}}`` the ranked report rows."""
+    text = _read(name)
+    if "{{report}}" in text:
+        text = text.replace("{{report}}", REPORT_RANK.format(plan=_body("replenishment_plan")))
+    for other in available():
+        token = "{{" + other + "}}"
+        if token in text:
+            text = text.replace(token, _body(other))
+    return text
