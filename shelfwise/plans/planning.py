@@ -9,7 +9,7 @@ from shelfwise.operators import plan as pl
 from shelfwise.operators import report as rp
 from shelfwise.operators import signals as sg
 from shelfwise.params import PlanParams
-from shelfwise.session import shared_dir
+from shelfwise.session import configure, shared_dir
 from shelfwise.sources import io as sio
 from shelfwise.sources.tables import PlanningTables, load_planning_tables as _load_counts
 
@@ -17,6 +17,8 @@ DEFAULT = PlanParams()
 
 
 def tables(spark: SparkSession, location: str) -> PlanningTables:
+    """The source tables of ``location``; applies the session settings the jobs assume."""
+    configure(spark)
     return PlanningTables(spark, location)
 
 
@@ -31,6 +33,7 @@ def planning_date(spark: SparkSession, location: str) -> DataFrame:
 
 
 def load_planning_tables(spark: SparkSession, location: str) -> DataFrame:
+    configure(spark)
     return _load_counts(spark, location)
 
 

@@ -38,8 +38,11 @@ def load(name: str) -> str:
     text = _read(name)
     if "{{report}}" in text:
         text = text.replace("{{report}}", REPORT_RANK.format(plan=_body("replenishment_plan")))
-    for other in available():
-        token = "{{" + other + "}}"
-        if token in text:
-            text = text.replace(token, _body(other))
+    names = available()
+    while "{{" in text:
+        before = text
+        for other in names:
+            text = text.replace("{{" + other + "}}", _body(other))
+        if text == before:
+            raise KeyError(f"unknown block in {name}")
     return text
