@@ -96,7 +96,8 @@ def plan_for_skus(spark: SparkSession, location: str) -> DataFrame:
     listed = t.sku_master.where(F.col("sku_id") % 2 == 1).select("sku_no").unionByName(
         spark.createDataFrame([("HM00000001-GY",)], "sku_no string")
     )
-    return pl.replenishment_plan(t, DEFAULT).join(listed.distinct(), "sku_no", "left_semi")
+    plan = pl.replenishment_plan(t, DEFAULT).join(listed.distinct(), "sku_no", "left_semi")
+    return plan.select(*pl.PLAN_COLUMNS)
 
 
 def _report(spark: SparkSession, location: str, p: PlanParams = DEFAULT):

@@ -3,6 +3,7 @@ registered as views under their own names.  Tests compare the Spark jobs with th
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -27,9 +28,18 @@ WHERE recommended_qty > 0 OR priority <> 'healthy'
 """
 
 
-def _body(name: str) -> str:
+def _body(name: str, params: dict[str, str] | None = None) -> str:
+    """Statement text without comments; ``${key|default}`` takes ``params[key]`` or the default."""
     text = _read(name).strip().rstrip(";")
-    return "\n".join(line for line in text.splitlines() if not line.startswith("--"))
+    text = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
+    values = params or {}
+    return re.sub(r"\$\{(\w+)\|([^}]*)\}", lambda m: values.get(m.group(1), m.group(2)), text)
+
+
+def _embed(match: "re.Match[str]") -> str:
+    name, _, args = match.group(1).partition(":")
+    params = dict(kv.split("=", 1) for kv in args.split(";") if kv) if args else {}
+    return _body(name, params)
 
 
 def load(name: str) -> str:
@@ -38,11 +48,7 @@ def load(name: str) -> str:
     text = _read(name)
     if "{{report}}" in text:
         text = text.replace("{{report}}", REPORT_RANK.format(plan=_body("replenishment_plan")))
-    names = available()
+    text = "\n".join(line for line in text.splitlines() if not line.startswith("--")) if "{{" in text else text
     while "{{" in text:
-        before = text
-        for other in names:
-            text = text.replace("{{" + other + "}}", _body(other))
-        if text == before:
-            raise KeyError(f"unknown block in {name}")
-    return text
+        text = re.sub(r"\{\{([^{}]+)\}\}", _embed, text)
+    return re.sub(r"\$\{(\w+)\|([^}]*)\}", lambda m: m.group(2), text)

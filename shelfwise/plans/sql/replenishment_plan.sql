@@ -1,15 +1,18 @@
 -- Default replenishment plan: one row per master row plus other SKUs of stock or sales.
-WITH plan_date AS (SELECT max(sales_date) AS d FROM order_lines),
+WITH plan_date AS (SELECT ${as_of|max(sales_date)} AS d FROM order_lines),
 lines AS (SELECT DISTINCT ON (line_id) * FROM order_lines),
 win AS (
   SELECT l.* FROM lines l, plan_date
-  WHERE l.sales_date BETWEEN plan_date.d - 59 AND plan_date.d AND l.sku_no IS NOT NULL),
+  WHERE l.sales_date BETWEEN plan_date.d - 59 AND plan_date.d AND l.sku_no IS NOT NULL AND ${sales_filter|TRUE}),
 sales AS (SELECT sku_no, sum(coalesce(sales_qty, 0))::BIGINT AS q FROM win GROUP BY sku_no),
 universe AS (
   SELECT sku_no FROM sku_master WHERE sku_no IS NOT NULL
   UNION SELECT sku_no FROM stock_levels WHERE sku_no IS NOT NULL
   UNION SELECT sku_no FROM order_lines WHERE sku_no IS NOT NULL),
-plan_rows AS (SELECT u.sku_no FROM universe u LEFT JOIN sku_master m ON m.sku_no = u.sku_no),
+plan_rows AS (
+  SELECT u.sku_no, m.sku_name AS m_name, m.supplier_name AS m_supplier, m.purchase_price AS m_price,
+         m.category_name AS m_category, m.brand_name AS m_brand
+  FROM universe u LEFT JOIN sku_master m ON m.sku_no = u.sku_no),
 stock AS (
   SELECT sku_no,
          sum(coalesce(saleable_qty, 0))::BIGINT AS saleable,
@@ -35,7 +38,7 @@ aging AS (
   FROM ag a JOIN newest n ON a.sku_no = n.sku_no AND a.snapshot_date = n.d
   GROUP BY a.sku_no),
 base AS (
-  SELECT (SELECT d FROM plan_date) AS as_of_date, r.sku_no,
+  SELECT (SELECT d FROM plan_date) AS as_of_date, r.sku_no, r.m_name, r.m_supplier, r.m_price, r.m_category, r.m_brand,
          coalesce(s.q, 0) AS q, coalesce(st.saleable, 0) AS saleable, coalesce(st.inv, 0) AS inv,
          coalesce(st.saleable, 0) + coalesce(st.transit, 0) + coalesce(st.po, 0) AS pos,
          coalesce(t.lead, 30) AS lead, coalesce(st.tgt, 45) AS tgt, coalesce(st.saf, 14) AS saf,
@@ -64,5 +67,5 @@ SELECT as_of_date, sku_no, q AS sales_qty, saleable AS saleable_qty, inv AS inve
             WHEN raw > 0 THEN 'replenish'
             WHEN q = 0 AND inv > 0 THEN 'no_recent_sales'
             WHEN q = 0 THEN 'no_signal'
-            ELSE 'healthy' END AS priority
+            ELSE 'healthy' END AS priority${extra|}
 FROM calc
