@@ -16,11 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
 def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Number rows 1..n in ``order`` (ties broken by all other columns) without a single task."""
+    checkpoint_root(df.sparkSession)
     df = df.checkpoint(eager=True)
     cols = df.columns
     tiebreak = [F.col(c).asc_nulls_first() for c in cols]
