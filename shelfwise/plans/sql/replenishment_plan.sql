@@ -11,7 +11,7 @@ universe AS (
   UNION SELECT sku_no FROM order_lines WHERE sku_no IS NOT NULL),
 plan_rows AS (
   SELECT u.sku_no, m.sku_name AS m_name, m.supplier_name AS m_supplier, m.purchase_price AS m_price,
-         m.category_name AS m_category, m.brand_name AS m_brand
+         m.category_name AS m_category, m.brand_name AS m_brand, m.spu_no AS m_spu
   FROM universe u LEFT JOIN sku_master m ON m.sku_no = u.sku_no),
 stock AS (
   SELECT sku_no,
@@ -38,7 +38,7 @@ aging AS (
   FROM ag a JOIN newest n ON a.sku_no = n.sku_no AND a.snapshot_date = n.d
   GROUP BY a.sku_no),
 base AS (
-  SELECT (SELECT d FROM plan_date) AS as_of_date, r.sku_no, r.m_name, r.m_supplier, r.m_price, r.m_category, r.m_brand,
+  SELECT (SELECT d FROM plan_date) AS as_of_date, r.sku_no, r.m_name, r.m_supplier, r.m_price, r.m_category, r.m_brand, r.m_spu,
          coalesce(s.q, 0) AS q, coalesce(st.saleable, 0) AS saleable, coalesce(st.inv, 0) AS inv,
          coalesce(st.saleable, 0) + coalesce(st.transit, 0) + coalesce(st.po, 0) AS pos,
          coalesce(t.lead, 30) AS lead, coalesce(st.tgt, 45) AS tgt, coalesce(st.saf, 14) AS saf,
