@@ -1,5 +1,5 @@
 -- Forecast of the newest batch holding each closed team, SKU and month against actual sales.
-WITH fl AS (SELECT * FROM ({{forecast_lines}}) f
+WITH fl AS (SELECT * FROM ({{stored_sheet_lines}}) f
             WHERE month < date_trunc('month', (SELECT max(sales_date) FROM order_lines))::DATE),
 pb AS (SELECT team, sku_no, month, batch_id, loaded_at, sum(units) AS units FROM fl GROUP BY ALL),
 nb AS (SELECT team, sku_no, month, arg_max(batch_id, (loaded_at, batch_id)) AS batch_id FROM pb GROUP BY ALL),
