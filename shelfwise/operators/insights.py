@@ -1,7 +1,7 @@
 """Demand corrections and policy views built on the plan: outlier days, lost sales, demand
 patterns, a corrected plan and a per-warehouse plan.
 
-The reference method names these corrections without fixing formulas, so every threshold
+Planning practice names these corrections without fixing formulas, so every threshold
 here is a parameter with a stated default.
 """
 
