@@ -18,32 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.corpus import read_corpus
+from shelfwise.llm.hashing import BASES, mixed, span_hashes
 
 DOCUMENTS_PER_GROUP = 256
 ASK_SCHEMA = "bucket long, grp long, hashes binary, extra binary, first_ids binary"
 ANSWER_SCHEMA = "grp long, bucket long, step int, bits binary"
-_BASES = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9]  # odd, so they have inverses
 _NO_ID = np.iinfo(np.int64).min
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Spread every input bit over all 64 bits."""
-    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
-        x = (x ^ x >> np.uint64(33)) * np.uint64(factor)
-    return x ^ x >> np.uint64(33)
-
-
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
-    """Hashes of values[start:end] for many spans at once, from one pass of prefix sums."""
-    def powers(of):
-        out = np.full(len(values) + 1, of, np.uint64)
-        out[0] = 1
-        return np.cumprod(out)
-
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((values + np.uint64(1)) * powers(base)[:-1])])
-    return _mixed((sums[ends] - sums[starts]) * powers(pow(base, -1, 1 << 64))[starts])
-
-
 class DocumentGroup:
     """The words of some documents in order of doc_id, with hashes of words and of word windows."""
 
@@ -58,7 +40,7 @@ class DocumentGroup:
         edges = np.flatnonzero(np.diff(inside, prepend=False))
         self.starts, self.ends = edges[::2], edges[1::2]
         self.doc = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), self.starts, "right")
-        self.words = span_hashes(letters.astype(np.uint64), self.starts, self.ends, _BASES[0])
+        self.words = span_hashes(letters.astype(np.uint64), self.starts, self.ends, BASES[0])
         first = np.searchsorted(self.doc, np.arange(len(rows) + 1))
         self.bounds = first
         self.place = np.arange(len(self.doc)) - first[self.doc]
@@ -129,7 +111,7 @@ def cut_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def blocks_of(group):
         at = group.windows(block)
-        return at, Distinct(group.window_hashes(at, block, _BASES[1]))
+        return at, Distinct(group.window_hashes(at, block, BASES[1]))
 
     def near_hits(group, answers):
         """Windows that hold a block which another document has, by their hashes."""
@@ -139,7 +121,7 @@ def cut_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         hits = np.cumsum(hit)
         at = group.windows(window)
         at = at[hits[at + window - block + 1] > hits[at]]
-        return at, Distinct(group.window_hashes(at, window, _BASES[1]))
+        return at, Distinct(group.window_hashes(at, window, BASES[1]))
 
     def ask_blocks(key, table):
         group = DocumentGroup(table)
@@ -160,7 +142,7 @@ def cut_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     def ask_windows(key, table, answers):
         group = DocumentGroup(table)
         at, found = near_hits(group, answers)
-        check = group.window_hashes(at, window, _BASES[2]).astype(np.uint32)
+        check = group.window_hashes(at, window, BASES[2]).astype(np.uint32)
         ids = group.ids[group.doc[at[found.first]]]
         return _asked(key[0].as_py(), found, n_buckets, [found.values, check[found.first], ids])
 
@@ -169,7 +151,7 @@ def cut_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         parts = [np.frombuffer(x, np.uint64) for x in table.column("hashes").to_pylist()]
         check = np.frombuffer(b"".join(table.column("extra").to_pylist()), np.uint32).astype(np.uint64)
         ids = np.frombuffer(b"".join(table.column("first_ids").to_pylist()), np.int64)
-        found = Distinct(_mixed(np.concatenate(parts) ^ check << np.uint64(32)) ^ check)
+        found = Distinct(mixed(np.concatenate(parts) ^ check << np.uint64(32)) ^ check)
         least = np.full(len(found.values), np.iinfo(np.int64).max)
         np.minimum.at(least, found.index, ids)
         return _answered(table, 2, least[found.index] < ids, [len(p) for p in parts])
