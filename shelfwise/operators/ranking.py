@@ -6,9 +6,9 @@ rows are range-partitioned on the sort key, sorted inside each partition, number
 small row per partition).  The remaining columns break ties, so the order is total and a
 recomputed partition numbers its rows the same way.
 
-The input is checkpointed first (to ``spark.checkpoint.dir``): the range sampler, the
-partition counts and the numbering then all read the same materialized rows instead of
-recomputing the input three times, and the lineage behind the ranking is cut.
+The numbered rows are checkpointed (to ``spark.checkpoint.dir``) before anything is counted.  Range
+partitioning samples its boundaries anew each time it runs, so counts and ranks taken from two runs
+would not fit together.
 """
 
 from __future__ import annotations
@@ -24,14 +24,13 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above
 def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Number rows 1..n in ``order`` (ties broken by all other columns) without a single task."""
     checkpoint_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
     cols = df.columns
     tiebreak = [F.col(c).asc_nulls_first() for c in cols]
-    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parted = (
-        df.repartitionByRange(n_parts, *order)
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order, *tiebreak)
         .withColumn("_id", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
         .withColumn("_pid", F.shiftright("_id", _LOCAL_BITS))
         .withColumn("_local", F.col("_id") - F.shiftleft("_pid", _LOCAL_BITS) + 1)
     )
