@@ -12,9 +12,14 @@ from shelfwise.sources.tables import table_path
 ROWS_PER_BATCH = 500
 
 
+def suit_long_texts(spark: SparkSession) -> None:
+    """Set how many rows Python workers get at a time, for the session's next queries."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+
+
 def read_corpus(spark: SparkSession, location: str, name: str = "documents") -> DataFrame:
     """The table ``name`` of a folder, with session settings suited to long texts."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+    suit_long_texts(spark)
     return spark.read.parquet(table_path(location, name))
 
 
