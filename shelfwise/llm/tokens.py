@@ -23,23 +23,29 @@ class TextEncoder:
     A vocabulary that never joins characters across white space gives the same ids word by word as
     for the whole text.  Then each distinct word is encoded once and remembered, up to
     ``max_words`` of them; one that also folds case and separates letters from marks needs to see
-    only "word" for "Word," and "word.".  Other vocabularies encode every text whole.
+    only "word" for "Word," and "word.", and looks up plain letters without its search patterns.
+    Other vocabularies encode every text whole.
     """
 
     def __init__(self, path: str, max_words: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer = self._letters = Tokenizer.from_file(path)
         self._max_words = max_words
         self._words: dict[bytes, bytes] = {}
         self._parts: dict[str, bytes] = {"": b""}
         one, joined = self._pack(["ab", "Été,", " ab \n\tÉté, ab"]), self._pack(["été", ","])
         self.by_word = one[2] == one[0] + one[1] + one[0]
         self.by_part = self.by_word and one[1] == b"".join(joined)
-
-    def _pack(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        letters = Tokenizer(self._tokenizer.model)
+        letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        sample = ["a", "été", "straße", "ÿ", "unbelievably"]
+        if self._pack(sample, letters) == self._pack(sample):
+            self._letters = letters
+
+    def _pack(self, texts: list[str], tokenizer=None) -> list[bytes]:
+        encoded = (tokenizer or self._tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [b"".join([i.to_bytes(4, "little") for i in e.ids]) for e in encoded]
 
     def _learn(self, words: list[bytes]) -> None:
@@ -47,8 +53,10 @@ class TextEncoder:
         split = [self.by_part and _LETTERS_AND_MARKS.fullmatch(t) for t in texts]
         pairs = [(m[1].lower(), m[2]) if m else (t, "") for m, t in zip(split, texts)]
         parts = self._parts
-        missing = list({p for pair in pairs for p in pair if p not in parts})
-        parts.update(zip(missing, self._pack(missing)))
+        letters = list({a for m, (a, _) in zip(split, pairs) if m and a not in parts})
+        parts.update(zip(letters, self._pack(letters, self._letters)))
+        others = list({p for pair in pairs for p in pair if p not in parts})
+        parts.update(zip(others, self._pack(others)))
         self._words.update((w, parts[a] + parts[b]) for w, (a, b) in zip(words, pairs))
 
     def encode(self, text: str | None) -> bytes:
