@@ -1,10 +1,10 @@
 """Column helpers: exact integer arithmetic, date parsing, batch-id text rules."""
 
 from shelfwise.functions.exact import ceil_div, round_ratio, round_up_to_multiple, nonzero
-from shelfwise.functions.dates import parse_eta, month_start, add_days
+from shelfwise.functions.dates import parse_eta
 from shelfwise.functions.text import slug
 
 __all__ = [
     "ceil_div", "round_ratio", "round_up_to_multiple", "nonzero",
-    "parse_eta", "month_start", "add_days", "slug",
+    "parse_eta", "slug",
 ]

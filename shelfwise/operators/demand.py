@@ -56,7 +56,7 @@ def demand_quantiles(order_lines: DataFrame, probs=(0.5, 0.9, 0.99)) -> DataFram
     weighted zero row, and each SKU's window holds at most one row per calendar day.
     """
     lines = clean_lines(order_lines)
-    last = lines.agg(F.max("sales_date")).first()[0]
+    last = order_lines.agg(F.max("sales_date")).first()[0]
     daily = daily_units(lines)
     span = daily.groupBy("sku_no").agg(
         (F.datediff(F.lit(last), F.min("sales_date")) + 1).cast("long").alias("days"),
@@ -123,8 +123,8 @@ def promotion_lift_actuals(promotion_plans: DataFrame, order_lines: DataFrame, a
     daily = daily_units(clean_lines(order_lines))
     start, end = F.col("promotion_start_date"), F.col("promotion_end_date")
     joined = promos.select("promo_id", "sku_no", start, end, "plan_discount_count").join(
-        daily, "sku_no", "left").where(
-        F.col("sales_date").isNull() | F.col("sales_date").between(F.date_sub(start, baseline_days), end))
+        daily.withColumnRenamed("sku_no", "sold_sku"),
+        (F.col("sku_no") == F.col("sold_sku")) & F.col("sales_date").between(F.date_sub(start, baseline_days), end), "left")
     per = joined.groupBy("promo_id", "sku_no", "promotion_start_date", "promotion_end_date", "plan_discount_count").agg(
         F.coalesce(F.sum(F.when(F.col("sales_date") >= start, F.col("units"))), F.lit(0)).cast("long").alias("promo_units"),
         F.coalesce(F.sum(F.when(F.col("sales_date") < start, F.col("units"))), F.lit(0)).alias("before"))
@@ -147,20 +147,14 @@ def line_status(order_lines: DataFrame) -> DataFrame:
 
 
 def ingest_order_lines(order_lines: DataFrame, out: str, max_records_per_file: int = 5_000_000) -> DataFrame:
-    """Write clean lines partitioned by sale date and quarantined lines apart; return both.
+    """Write lines under ``out``, split by status and then by sale date; return all of them.
 
-    Partitions are overwritten dynamically, so a rerun over the same input leaves the same
-    output.  Lines are not regrouped by date before writing: a busy day is spread over the
-    tasks that read it instead of landing in one task.
+    The rows are rebalanced on both before writing: a day's lines come together in one file, or in
+    several tasks when the day is busy, so the number of files follows the data.  Partitions are
+    overwritten dynamically, so a rerun over the same input leaves the same output.
     """
     rows = line_status(order_lines)
-    path = out.rstrip("/")
-    rows.where(F.col("status") == "clean").drop("status").write.mode("overwrite") \
+    rows.hint("rebalance", "status", "sales_date").write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", max_records_per_file) \
-        .partitionBy("sales_date").parquet(f"{path}/clean")
-    rows.where(F.col("status") == "quarantined").write.mode("overwrite").parquet(f"{path}/quarantined")
-    spark = order_lines.sparkSession
-    clean = spark.read.parquet(f"{path}/clean").withColumn("status", F.lit("clean"))
-    quarantined = spark.read.parquet(f"{path}/quarantined")
-    cols = [c for c in order_lines.columns] + ["status"]
-    return clean.select(*cols).unionByName(quarantined.select(*cols))
+        .partitionBy("status", "sales_date").parquet(out)
+    return order_lines.sparkSession.read.schema(rows.schema).parquet(out).select(*rows.columns)

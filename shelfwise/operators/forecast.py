@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.exact import ceil_div, int_div, round_up_to_multiple, shortfall_units
 from shelfwise.operators import signals as sg
-from shelfwise.operators.joins import broadcast_if_small
 
 UNASSIGNED = "UNASSIGNED"
 
@@ -35,10 +34,9 @@ def store_directory(shops: DataFrame) -> DataFrame:
 def attach_team(lines: DataFrame, shops: DataFrame) -> DataFrame:
     """Order lines with their store's team; unmatched stores or NULL teams go to UNASSIGNED.
 
-    The directory is one row per store name and is broadcast after a size check.
+    The directory is one row per store name; adaptive execution broadcasts it if it measures small.
     """
-    directory = broadcast_if_small(store_directory(shops))
-    joined = lines.join(directory, "store_name", "left")
+    joined = lines.join(store_directory(shops), "store_name", "left")
     return joined.withColumn("team", F.coalesce(F.col("bu_group"), F.lit(UNASSIGNED)))
 
 
@@ -177,5 +175,5 @@ def sku_grades(sku_master: DataFrame) -> DataFrame:
 def forecast_by_grade(forecast: DataFrame, grades: DataFrame, keep=("A", "B")) -> DataFrame:
     """Forecast rows of SKUs whose grade is one of ``keep``, with that grade."""
     chosen = grades.where(F.col("grade").isin(list(keep)))
-    return forecast.join(broadcast_if_small(chosen), "sku_no", "inner").select(
+    return forecast.join(chosen, "sku_no", "inner").select(
         "team", "sku_no", "month", "forecast_qty", "grade")

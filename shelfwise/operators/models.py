@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -150,6 +150,19 @@ def delay_features(shipments: DataFrame, sku_master: DataFrame) -> DataFrame:
     )
 
 
+def category_delays(train: DataFrame, rows: DataFrame, prior_lines: float = 20.0) -> DataFrame:
+    """``rows`` with each category replaced by the mean delay of its lines in ``train``.
+
+    ``prior_lines`` at the overall mean are added, so rare and unknown categories stay near it.  Any
+    number of suppliers or brands thus makes one number each.
+    """
+    overall = train.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
+    for c in DELAY_CATEGORIES:
+        means = train.groupBy(c).agg(((F.sum("label") + prior_lines * overall) / (F.count("*") + prior_lines)).alias(f"{c}_delay"))
+        rows = rows.join(means, c, "left").fillna(overall, [f"{c}_delay"])
+    return rows
+
+
 def shipment_delay_model(shipments: DataFrame, sku_master: DataFrame, split: dt.date, seed: int = 11) -> DataFrame:
     """Predict delay days of received lines shipped on or after ``split`` from earlier lines.
 
@@ -158,13 +171,11 @@ def shipment_delay_model(shipments: DataFrame, sku_master: DataFrame, split: dt.
     """
     feats = delay_features(shipments, sku_master).where(
         (F.lower(F.trim("shipping_status")) == "received") & F.col("delay_days").isNotNull()
-        & F.col("shipping_date").isNotNull())
-    train = feats.where(F.col("shipping_date") < F.lit(split)).withColumn("label", F.col("delay_days").cast("double"))
+        & F.col("shipping_date").isNotNull()).withColumn("label", F.col("delay_days").cast("double"))
+    train = feats.where(F.col("shipping_date") < F.lit(split))
     test = feats.where(F.col("shipping_date") >= F.lit(split))
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in DELAY_CATEGORIES]
-    assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in DELAY_CATEGORIES] + DELAY_NUMERIC, outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=60, maxDepth=5, lossType="absolute",
-                       maxBins=256, seed=seed)
-    model = Pipeline(stages=[*indexers, assembler, gbt]).fit(train)
-    return model.transform(test).select("shipment_id", F.col("prediction").alias("predicted_delay"),
-                                        F.col("delay_days").alias("actual_delay"))
+    assembler = VectorAssembler(inputCols=[f"{c}_delay" for c in DELAY_CATEGORIES] + DELAY_NUMERIC, outputCol="features")
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=60, maxDepth=5, lossType="absolute", seed=seed)
+    model = Pipeline(stages=[assembler, gbt]).fit(category_delays(train, train))
+    return model.transform(category_delays(train, test)).select(
+        "shipment_id", F.col("prediction").alias("predicted_delay"), F.col("delay_days").alias("actual_delay"))

@@ -167,9 +167,16 @@ def promotion_uplift(promotion_plans: DataFrame, as_of: dt.date, horizon_days: i
 AGED_BUCKETS = ("inventory_qty", "up_90_qty", "up_120_qty", "up_180_qty", "up_270_qty", "up_365_qty")
 
 
+def newest_snapshots(aging_snapshots: DataFrame) -> DataFrame:
+    """Each SKU's rows of its newest snapshot date; the dates come from a scan of two columns."""
+    newest = aging_snapshots.where(F.col("sku_no").isNotNull()).groupBy("sku_no").agg(
+        F.max("snapshot_date").alias("snapshot_date"))
+    return aging_snapshots.join(newest, ["sku_no", "snapshot_date"], "left_semi")
+
+
 def aging_by_day(aging_snapshots: DataFrame, keys=("sku_no",)) -> DataFrame:
-    """Aging summed per key and snapshot date (copies once, NULL as 0)."""
-    rows = aging_snapshots.where(F.col("sku_no").isNotNull()).dropDuplicates(["snapshot_id"])
+    """Aging summed per key and snapshot date (copies once, NULL as 0, a NULL key is a group)."""
+    rows = aging_snapshots.dropDuplicates(["snapshot_id"])
     return rows.groupBy(*keys, "snapshot_date").agg(
         *[F.sum(F.coalesce(c, F.lit(0))).alias(c) for c in AGED_BUCKETS]
     )
@@ -178,19 +185,12 @@ def aging_by_day(aging_snapshots: DataFrame, keys=("sku_no",)) -> DataFrame:
 def aging_risk(aging_snapshots: DataFrame) -> DataFrame:
     """Aged stock per SKU on its newest snapshot date, over the warehouses reported that day.
 
-    The newest date is per SKU, not per warehouse, and may lie after the last sale.  Done as
-    two map-side-combined aggregations (per SKU and day, then the newest day per SKU) rather
-    than a window, so no task ever holds a whole SKU's history.
+    The newest date is per SKU, not per warehouse, and may lie after the last sale.  Rows of older
+    dates are left out before copies are removed, so only one day per SKU is shuffled.
     """
-    daily = aging_by_day(aging_snapshots)
-    newest = F.max_by(F.struct("snapshot_date", "up_90_qty", "up_120_qty", "up_365_qty"), "snapshot_date")
-    return daily.groupBy("sku_no").agg(newest.alias("a")).select(
-        "sku_no",
-        F.col("a.snapshot_date").alias("aging_snapshot_date"),
-        F.col("a.up_90_qty").alias("aged_90_qty"),
-        F.col("a.up_120_qty").alias("aged_120_qty"),
-        F.col("a.up_365_qty").alias("aged_365_qty"),
-    )
+    return aging_by_day(newest_snapshots(aging_snapshots)).select(
+        "sku_no", F.col("snapshot_date").alias("aging_snapshot_date"), F.col("up_90_qty").alias("aged_90_qty"),
+        F.col("up_120_qty").alias("aged_120_qty"), F.col("up_365_qty").alias("aged_365_qty"))
 
 
 def profit_pairs(order_profit: DataFrame, order_sku: DataFrame,

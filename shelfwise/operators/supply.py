@@ -106,13 +106,12 @@ def aging_trend(aging_snapshots: DataFrame) -> DataFrame:
 
 def warehouse_aging(stock_levels: DataFrame, aging_snapshots: DataFrame) -> DataFrame:
     """Stock per SKU and warehouse next to the aged units of the SKU's newest snapshot date."""
-    stock = stock_levels.where(F.col("sku_no").isNotNull()).groupBy("sku_no", "physical_warehouse_name").agg(
+    stock = stock_levels.groupBy("sku_no", "physical_warehouse_name").agg(
         F.sum(F.coalesce("inventory_qty", F.lit(0))).alias("inventory_qty"),
         F.sum(F.coalesce("saleable_qty", F.lit(0))).alias("saleable_qty"),
     )
-    by_wh = sg.aging_by_day(aging_snapshots, keys=("sku_no", "physical_warehouse_name"))
-    newest = by_wh.groupBy("sku_no").agg(F.max("snapshot_date").alias("snapshot_date"))
-    latest = by_wh.join(newest, ["sku_no", "snapshot_date"], "left_semi").where(
+    by_wh = sg.aging_by_day(sg.newest_snapshots(aging_snapshots), keys=("sku_no", "physical_warehouse_name"))
+    latest = by_wh.where(
         F.col("physical_warehouse_name").isNotNull()
     ).select("sku_no", "physical_warehouse_name", F.col("up_90_qty").alias("aged_90_qty"),
              F.col("up_365_qty").alias("aged_365_qty"))

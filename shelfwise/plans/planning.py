@@ -70,10 +70,10 @@ def profit_context(spark: SparkSession, location: str) -> DataFrame:
                              DEFAULT.lookback_days)
 
 
-def replenishment_plan(spark: SparkSession, location: str) -> DataFrame:
-    """The default plan, written as a Parquet table under the shared folder and read back."""
-    plan = pl.replenishment_plan(tables(spark, location), DEFAULT)
-    return write_table(plan, shared_dir(spark, "replenishment_plan"))
+def replenishment_plan(spark: SparkSession, location: str, p: PlanParams = DEFAULT, out: str | None = None) -> DataFrame:
+    """The plan, written as a Parquet table to ``out`` (default: a fresh shared folder) and read back."""
+    plan = pl.replenishment_plan(tables(spark, location), p)
+    return write_table(plan, out or shared_dir(spark, "replenishment_plan"))
 
 
 def plan_export(spark: SparkSession, location: str) -> DataFrame:
@@ -91,13 +91,17 @@ def plan_for_market(spark: SparkSession, location: str, marketplace: str = "Mark
 
 
 def plan_for_skus(spark: SparkSession, location: str) -> DataFrame:
-    """The plan for a SKU list held as a table: the hot SKU plus master SKUs with an odd id."""
+    """The plan for a SKU list held as a table: the hot SKU plus master SKUs with an odd id.
+
+    Every source is cut down to the listed SKUs before anything is computed.
+    """
     t = tables(spark, location)
     listed = t.sku_master.where(F.col("sku_id") % 2 == 1).select("sku_no").unionByName(
         spark.createDataFrame([("HM00000001-GY",)], "sku_no string")
     )
-    plan = pl.replenishment_plan(t, DEFAULT).join(listed.distinct(), "sku_no", "left_semi")
-    return plan.select(*pl.PLAN_COLUMNS)
+    own = {name: t.table(name).join(listed, "sku_no", "left_semi") for name in (
+        "sku_master", "order_lines", "order_profit", "stock_levels", "aging_snapshots", "purchase_lines", "promotion_plans")}
+    return pl.replenishment_plan(PlanningTables(spark, location, own), DEFAULT, sg.resolve_as_of(t.order_lines))
 
 
 def _report(spark: SparkSession, location: str, p: PlanParams = DEFAULT):
@@ -106,27 +110,34 @@ def _report(spark: SparkSession, location: str, p: PlanParams = DEFAULT):
     return t, as_of, rp.report_frame(t, p, as_of)
 
 
-def replenishment_report(spark: SparkSession, location: str) -> DataFrame:
-    """The default report run: ranked rows as CSV with a header, run summary, label counts and
-    top actions, all written under one shared folder; returns the ranked rows."""
-    _, as_of, ranked = _report(spark, location)
-    out = shared_dir(spark, "replenishment_report")
+def _report_rows(spark: SparkSession, location: str, p: PlanParams):
+    """Planning date and unranked report rows, for totals that need no order."""
+    t = tables(spark, location)
+    as_of = sg.resolve_as_of(t.order_lines, p.as_of_date)
+    return as_of, pl.needs_attention(pl.replenishment_plan(t, p, as_of), p.include_healthy)
+
+
+def replenishment_report(spark: SparkSession, location: str, p: PlanParams = DEFAULT, out: str | None = None) -> DataFrame:
+    """A report run: ranked rows as Parquet and as CSV with a header, run summary, label counts and
+    top actions, all written under ``out`` (default: a fresh shared folder); returns the ranked rows."""
+    _, as_of, ranked = _report(spark, location, p)
+    out = (out or shared_dir(spark, "replenishment_report")).rstrip("/")
     ranked = write_table(ranked, f"{out}/ranked")
     report = rp.replenishment_report(ranked)
     sio.write_plan_csv(report.orderBy("plan_rank"), f"{out}/plan_csv")
-    rp.plan_summary(report, as_of, DEFAULT).write.mode("overwrite").parquet(f"{out}/summary")
+    rp.plan_summary(report, as_of, p).write.mode("overwrite").parquet(f"{out}/summary")
     rp.priority_mix(report).write.mode("overwrite").parquet(f"{out}/priority_mix")
-    rp.top_actions(ranked, DEFAULT.top).write.mode("overwrite").parquet(f"{out}/top_actions")
+    rp.top_actions(ranked, p.top).write.mode("overwrite").parquet(f"{out}/top_actions")
     return report
 
 
 def plan_summary(spark: SparkSession, location: str) -> DataFrame:
-    _, as_of, ranked = _report(spark, location)
-    return rp.plan_summary(ranked, as_of, DEFAULT)
+    as_of, rows = _report_rows(spark, location, DEFAULT)
+    return rp.plan_summary(rows, as_of, DEFAULT)
 
 
 def priority_mix(spark: SparkSession, location: str) -> DataFrame:
-    return rp.priority_mix(_report(spark, location)[2])
+    return rp.priority_mix(_report_rows(spark, location, DEFAULT)[1])
 
 
 def top_actions(spark: SparkSession, location: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.operators import allocation
 from shelfwise.operators import signals as sg
 from shelfwise.operators import supply as su
 from shelfwise.plans.planning import DEFAULT, tables
@@ -56,3 +57,8 @@ def currency_mix_check(spark: SparkSession, location: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, location: str) -> DataFrame:
     return su.late_arrival_profile(tables(spark, location).order_lines)
+
+
+def supply_allocation(spark: SparkSession, location: str) -> DataFrame:
+    t = tables(spark, location)
+    return allocation.supply_allocation(t, t.supplier_slots, DEFAULT)

@@ -73,6 +73,9 @@ SOURCES: dict[str, T.StructType] = {
         ("listing_id", L), ("marketplace_sku_no", S), ("spu_no", S), ("asin_no", S),
         ("listing_url", S),
     ),
+    "supplier_slots": _schema(
+        ("slot_id", L), ("supplier_name", S), ("slot_date", D), ("available_qty", L), ("updated_at", TS),
+    ),
     "forecast_uploads": _schema(
         ("upload_id", L), ("source_file", S), ("source_sheet", S), ("forecast_type", S),
         ("requested_batch_id", S), ("replace_existing", B), ("uploaded_at", TS),

@@ -38,17 +38,16 @@ def planning_session(master: str | None = None, app_name: str = "shelfwise", **c
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only when none is set, a ``_checkpoints`` folder under the session's warehouse directory
-    (the configured home of managed tables) is used and registered as the checkpoint folder.
+    A local session, whose executors share the machine, may leave it unset; then a folder beside its
+    tables is used.  On a cluster that is an error, since executors would not see each other's files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-        root = f"{warehouse.rstrip('/')}/_checkpoints"
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -18,15 +18,13 @@ from shelfwise.schemas import SOURCES
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def file_feed(spark: SparkSession, folder: str, name: str, glob: str | None = None,
-              files_per_batch: int | None = None) -> DataFrame:
-    """A stream of source ``name`` from Parquet files arriving in ``folder``."""
+def file_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of source ``name`` from Parquet files arriving in ``folder`` (or from one file)."""
     reader = spark.readStream.schema(SOURCES[name])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    folder = folder.rstrip("/")
+    return reader.parquet(f"{folder[:-1]}[{folder[-1]}]")  # a pattern may name a single file, a plain path may not
 
 
 def _upsert_sink(out: str):
@@ -39,6 +37,8 @@ def _upsert_sink(out: str):
 def _start(agg: DataFrame, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     spark = agg.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    empty = spark.createDataFrame([], agg.schema).withColumn("batch", F.lit(0).cast("long"))
+    empty.write.mode("append").partitionBy("batch").parquet(out)  # readable before the first batch
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
         .foreachBatch(_upsert_sink(out))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -46,8 +46,8 @@ def _start(agg: DataFrame, out: str, checkpoint: str, available_now: bool) -> St
 
 
 def current(spark: SparkSession, out: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest emitted row per key across micro-batch outputs."""
-    df = spark.read.parquet(out)
+    """The newest emitted row per key across micro-batch outputs; no rows before the first one."""
+    df = spark.read.schema(", ".join(f"{c} {RESULT_TYPES[c]}" for c in [*keys, *values, "batch"])).parquet(out)
     newest = F.max_by(F.struct(*values), "batch")
     return df.groupBy(*keys).agg(newest.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
@@ -87,18 +87,22 @@ DAILY_KEYS = ["sku_no", "sales_date"]
 DAILY_VALUES = ["sales_qty", "sales_amount", "line_count"]
 ARRIVAL_KEYS = ["sku_no", "warehouse_date"]
 ARRIVAL_VALUES = ["received_qty", "lines", "mean_delay"]
+RESULT_TYPES = {
+    "sku_no": "string", "sales_date": "date", "sales_qty": "long", "sales_amount": "decimal(28,2)", "line_count": "long",
+    "warehouse_date": "date", "received_qty": "long", "lines": "long", "mean_delay": "double", "batch": "long",
+}
 
 
-def run_daily_sku_sales(spark: SparkSession, folder: str, out: str, checkpoint: str, glob: str | None = None,
+def run_daily_sku_sales(spark: SparkSession, folder: str, out: str, checkpoint: str,
                         files_per_batch: int | None = None, dedupe_horizon: str | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Start (or resume) the daily SKU sales stream over order-line files in ``folder``."""
-    feed = file_feed(spark, folder, "order_lines", glob, files_per_batch)
+    feed = file_feed(spark, folder, "order_lines", files_per_batch)
     return _start(daily_sku_sales(feed, dedupe_horizon), out, checkpoint, available_now)
 
 
-def run_inbound_arrivals(spark: SparkSession, folder: str, out: str, checkpoint: str, glob: str | None = None,
+def run_inbound_arrivals(spark: SparkSession, folder: str, out: str, checkpoint: str,
                          files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start (or resume) the received-arrivals stream over shipment files in ``folder``."""
-    feed = file_feed(spark, folder, "inbound_shipments", glob, files_per_batch)
+    feed = file_feed(spark, folder, "inbound_shipments", files_per_batch)
     return _start(received_arrivals(feed), out, checkpoint, available_now)

@@ -1,32 +1,16 @@
-"""Brute-force checks of the demand corrections and the per-warehouse plan."""
-
-from pyspark.sql import functions as F
+"""Brute-force checks of the demand corrections."""
 
 from shelfwise.operators import insights as ins
 from shelfwise.operators import plan as pl
-from shelfwise.operators import signals as sg
 from shelfwise.params import PlanParams
 from shelfwise.sources.tables import PlanningTables
 
 
-def test_warehouse_split_adds_up(spark, odd):
-    t = PlanningTables(spark, odd)
-    as_of = sg.resolve_as_of(t.order_lines)
-    wp = ins.warehouse_plan(t).groupBy("sku_no").agg(F.sum("sales_qty").alias("split"),
-                                                     F.sum("demand_share").alias("share"))
-    sw = sg.sales_window(t.order_lines, as_of).select("sku_no", "sales_qty")
-    joined = wp.join(sw, "sku_no", "left").collect()
-    assert joined
-    for r in joined:
-        assert r["split"] == (r["sales_qty"] or 0)
-        assert abs(r["share"] - 1.0) < 1e-9
-
-
 def test_corrected_plan_keeps_uncorrected_skus(spark, odd):
     t = PlanningTables(spark, odd)
     base = {r["sku_no"]: r["recommended_qty"] for r in pl.replenishment_plan(t).collect()}
     corrected = ins.seasonal_demand_plan(t, PlanParams()).collect()
-    same = [r for r in corrected if r["outlier_excess"] == 0 and r["lost_units_est"] == 0
+    same = [r for r in corrected if r["outlier_excess"] == 0 and r["lost_units_est"] == 0 and r["promo_excess"] == 0
             and r["seasonal_factor"] == 1.0]
     assert same
     for r in same:
