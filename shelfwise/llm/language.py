@@ -21,6 +21,7 @@ from shelfwise.llm.corpus import fold, read_corpus
 
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 1500  # labelled documents that a language's tree is grown from
+SLICES = 64
 MIN_CONTEXT = 8  # occurrences that a three-byte context needs to be kept
 _LETTER = re.compile(r"[^\W\d_]")
 _BLANK = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
@@ -104,13 +105,15 @@ def grow_trees(texts: dict[str, list[str]]) -> LanguageModel:
 def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """A model from labelled documents (doc_id, text, lang); rows with null text or lang teach nothing.
 
-    Each language's tree grows from ``per_language`` documents at most, chosen by a hash of doc_id.
+    Each language's tree grows from about ``per_language`` documents at most.  A hash of doc_id deals
+    them to slices and picks as many from each, so no task has to order a whole language.
     """
     rows = labelled.where("text is not null and lang is not null").select("doc_id", "lang", "text")
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = rows.select("doc_id", "lang").withColumn("nth", nth).where(F.col("nth") <= per_language)
+    own = rows.select("doc_id", "lang").withColumn("order", F.xxhash64("doc_id")).withColumn("slice", F.pmod("order", F.lit(SLICES)))
+    nth = F.row_number().over(Window.partitionBy("lang", "slice").orderBy("order", "doc_id"))
+    chosen = own.withColumn("nth", nth).where(F.col("nth") <= -(-per_language // SLICES)).select("doc_id", "lang")
     texts: dict[str, list[str]] = {}
-    for row in rows.join(chosen.drop("nth").distinct(), ["doc_id", "lang"], "left_semi").toLocalIterator():
+    for row in rows.join(chosen.distinct(), ["doc_id", "lang"], "left_semi").toLocalIterator():
         texts.setdefault(row["lang"], []).append(row["text"])
     return grow_trees({lang: sorted(own) for lang, own in texts.items()})
 

@@ -69,6 +69,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     ``min_chars`` never count.
     """
     line = F.col("line")
+    docs = docs.select("doc_id", "text")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(
         F.length("line") >= max(min_chars, max_edits + 1))
     places = saved(lines.select(

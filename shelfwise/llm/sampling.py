@@ -89,8 +89,9 @@ def likeness(a: Column, b: Column) -> Column:
 def next_documents(docs: DataFrame) -> DataFrame:
     """key, next_key and n_chars for documents in order of key; the first follows the last."""
     order = rank_rows(docs.select("key", F.length("text").alias("n_chars")), [F.col("key").asc()], "at")
+    total = max(1, order.count())
     after = order.select(F.col("key").alias("next_key"), F.col("at").alias("next_at"))
-    return saved(order.join(after, F.col("next_at") == F.col("at") % order.count() + 1).select(
+    return saved(order.join(after, F.col("next_at") == F.col("at") % total + 1).select(
         "key", "next_key", "n_chars"), "next_documents")
 
 
