@@ -44,9 +44,11 @@ def planning_cycle(spark: SparkSession, location: str) -> DataFrame:
     team_plan.write.mode("overwrite").parquet(f"{out}/team_plan")
     team_plan = spark.read.parquet(f"{out}/team_plan")
 
+    if team_plan.isEmpty():
+        return team_plan
     store, _ = replay_uploads(spark, location)
     last_upload = t.forecast_uploads.agg(F.max("uploaded_at")).first()[0]
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    now = dt.datetime.now().replace(microsecond=0)  # Spark reads times without a zone as this host's
     loaded_at = max(now, last_upload + dt.timedelta(seconds=1)) if last_upload else now
     outcome = archive_plan_batch(store, team_plan, loaded_at)
     newest = store.latest_batch().first()["batch_id"]
