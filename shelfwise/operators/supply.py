@@ -182,3 +182,29 @@ def late_arrival_profile(order_lines: DataFrame) -> DataFrame:
     upto = F.sum("lines").over(Window.orderBy("lag_days").rowsBetween(Window.unboundedPreceding, 0))
     return per.select("lag_days", "lines", "sales_qty", (F.col("lines") / total).alias("share"),
                       (upto / total).alias("cumulative_share"))
+
+
+def stockout_periods(stock_history: DataFrame, order_lines: DataFrame, line_warehouses: DataFrame,
+                     before_days: int = 28) -> DataFrame:
+    """Unbroken runs of recorded days without saleable stock, per SKU and warehouse.
+
+    Days without a record neither break a run nor count.  ``units_before`` is what the warehouse shipped
+    of the SKU in the ``before_days`` days before the run.
+    """
+    keys = ["sku_no", "physical_warehouse_name"]
+    days = stock_history.where("sku_no is not null and physical_warehouse_name is not null and saleable_qty is not null") \
+        .dropDuplicates(["history_id"]).groupBy(*keys, "stock_date").agg(F.sum("saleable_qty").alias("stock"))
+    place = Window.partitionBy(*keys)
+    in_stock_before = F.count_if(F.col("stock") > 0).over(place.orderBy("stock_date"))
+    runs = days.withColumn("run", in_stock_before).withColumn("last", F.max("stock_date").over(place)).where("stock <= 0")
+    periods = runs.groupBy(*keys, "run", "last").agg(
+        F.min("stock_date").alias("start_date"), F.max("stock_date").alias("end_date"), F.count("*").alias("days_out"))
+    shipped = order_lines.where("sku_no is not null and sales_date is not null").dropDuplicates(["line_id"]).join(
+        line_warehouses, "line_id").groupBy("sku_no", "physical_warehouse_name", "sales_date").agg(
+        F.sum(F.coalesce("sales_qty", F.lit(0))).alias("units")).alias("s")
+    before = F.expr(f"s.sku_no = p.sku_no and s.physical_warehouse_name = p.physical_warehouse_name "
+                    f"and s.sales_date between date_sub(p.start_date, {int(before_days)}) and date_sub(p.start_date, 1)")
+    return periods.alias("p").join(shipped, before, "left").groupBy(
+        "p.sku_no", "p.physical_warehouse_name", "start_date", "end_date", "days_out", "last").agg(
+        F.coalesce(F.sum("units"), F.lit(0)).alias("units_before")).select(
+        *keys, "start_date", "end_date", "days_out", (F.col("end_date") == F.col("last")).alias("ongoing"), "units_before")

@@ -62,3 +62,8 @@ def late_arrival_profile(spark: SparkSession, location: str) -> DataFrame:
 def supply_allocation(spark: SparkSession, location: str) -> DataFrame:
     t = tables(spark, location)
     return allocation.supply_allocation(t, t.supplier_slots, DEFAULT)
+
+
+def stockout_periods(spark: SparkSession, location: str) -> DataFrame:
+    t = tables(spark, location)
+    return su.stockout_periods(t.stock_history, t.order_lines, t.line_warehouses)

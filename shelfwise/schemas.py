@@ -73,6 +73,11 @@ SOURCES: dict[str, T.StructType] = {
         ("listing_id", L), ("marketplace_sku_no", S), ("spu_no", S), ("asin_no", S),
         ("listing_url", S),
     ),
+    "stock_history": _schema(
+        ("history_id", L), ("stock_date", D), ("sku_no", S), ("physical_warehouse_name", S),
+        ("inventory_qty", L), ("saleable_qty", L),
+    ),
+    "line_warehouses": _schema(("line_id", L), ("physical_warehouse_name", S)),
     "supplier_slots": _schema(
         ("slot_id", L), ("supplier_name", S), ("slot_date", D), ("available_qty", L), ("updated_at", TS),
     ),
@@ -92,6 +97,7 @@ COPY_KEYS: dict[str, tuple[str, ...]] = {
     "order_profit": ("profit_id",),
     "aging_snapshots": ("snapshot_id",),
     "forecast_rows": ("upload_id", "row_no"),
+    "stock_history": ("history_id",),
 }
 
 # The ten planning sources, in the order reports list them.
