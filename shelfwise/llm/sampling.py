@@ -72,18 +72,23 @@ def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
 def likeness(a: Column, b: Column) -> Column:
     """Estimated generalised Jaccard similarity of two texts from their fingerprints; 1 if both are empty."""
 
-    def group(start: Column) -> Column:
-        weights = [F.conv(F.substring(x, start, F.lit(WEIGHT_DIGITS)), 16, 10).cast("double") for x in (a, b)]
-        first, width = start + WEIGHT_DIGITS, F.lit(SAMPLE_DIGITS)
-        samples = F.sequence(first, first + (SAMPLES - 1) * SAMPLE_DIGITS, width)
-        equal = F.filter(samples, lambda at: F.substring(a, at, width) == F.substring(b, at, width))
+    def group(pair: Column) -> Column:
+        both = [pair["a"], pair["b"]]
+        weights = [F.conv(F.substring(x, 1, WEIGHT_DIGITS), 16, 10).cast("double") for x in both]
+        samples = F.sequence(F.lit(WEIGHT_DIGITS + 1), F.lit(GROUP_DIGITS - SAMPLE_DIGITS + 1), F.lit(SAMPLE_DIGITS))
+        equal = F.filter(samples, lambda at: F.substring(both[0], at, F.lit(SAMPLE_DIGITS)) == F.substring(
+            both[1], at, F.lit(SAMPLE_DIGITS)))
         return F.struct((weights[0] + weights[1]).alias("weight"), (F.size(equal) / SAMPLES).alias("rate"))
 
     starts = F.sequence(F.lit(1), F.lit((GROUPS - 1) * GROUP_DIGITS + 1), F.lit(GROUP_DIGITS))
-    groups = F.transform(starts, group)
-    smaller = F.aggregate(groups, F.lit(0.0), lambda total, g: total + g["weight"] * g["rate"] / (1 + g["rate"]))
-    larger = F.aggregate(groups, F.lit(0.0), lambda total, g: total + g["weight"] / (1 + g["rate"]))
-    return F.when((a == b) | (larger == 0), 1.0).otherwise(smaller / larger)
+    pairs = F.transform(starts, lambda at: F.struct(F.substring(a, at, F.lit(GROUP_DIGITS)).alias("a"),
+                                                    F.substring(b, at, F.lit(GROUP_DIGITS)).alias("b")))
+    sums = F.struct(F.lit(0.0).alias("smaller"), F.lit(0.0).alias("larger"))
+    return F.when(a == b, 1.0).otherwise(F.aggregate(
+        F.transform(pairs, group), sums,
+        lambda total, g: F.struct((total["smaller"] + g["weight"] * g["rate"] / (1 + g["rate"])).alias("smaller"),
+                                  (total["larger"] + g["weight"] / (1 + g["rate"])).alias("larger")),
+        lambda total: F.when(total["larger"] > 0, total["smaller"] / total["larger"]).otherwise(1.0)))
 
 
 def next_documents(docs: DataFrame) -> DataFrame:
