@@ -130,9 +130,10 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
         F.max(F.when(~F.col("changed"), F.col("fingerprint"))).alias("fingerprint"),
         F.max(F.when(F.col("changed"), F.col("fingerprint"))).alias("edited_fingerprint"))
     digest = edited.select("key", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    prints = saved(digest.join(prints.hint("merge"), "key"), "fingerprints")
+    prints = digest.join(prints.hint("merge"), "key").join(following.select("key", "next_key"), "key")
+    prints = saved(prints, "fingerprints")
     others = prints.select(F.col("key").alias("next_key"), F.col("fingerprint").alias("next_fingerprint"))
-    return prints.join(following.select("key", "next_key"), "key").join(others, "next_key").select(
+    return prints.join(others, "next_key").select(
         F.nullif("key", no_id).alias("doc_id"), "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
