@@ -4,6 +4,8 @@ Words are reduced to a template: numbers, names in mid-sentence and units after
 placeholders, the rest lower case without marks.  Windows of template words are joined by hash between
 benchmark items and documents.  Where enough of an item's windows occur, its slots are compared: a
 re-parameterised question replaces each value by one other value everywhere, a chance match doesn't.
+A document can hold a question several times with different values, so each occurrence is also
+compared on its own.
 """
 
 from __future__ import annotations
@@ -130,13 +132,33 @@ class TemplateIndex:
                 met[int(self.owner[k])].append((i, int(self.place[k]), int(self.hashes[k])))
         leaks = []
         for item, hits in met.items():
-            share = len({h for *_, h in hits}) / self.sizes[item]
-            if share >= MIN_SHARE:
-                consistent, changed = self._slots(item, hits, words, at, codes)
-                if consistent >= MIN_SHARE:
-                    leaks.append(Leak(self.items[item][0], share, changed))
+            for own in self._occurrences(item, hits):
+                share = len({h for *_, h in own}) / self.sizes[item]
+                if share >= MIN_SHARE:
+                    consistent, changed = self._slots(item, own, words, at, codes)
+                    if consistent >= MIN_SHARE:
+                        leaks.append(Leak(self.items[item][0], share, changed))
+                        break
         return leaks
 
+    def _occurrences(self, item, hits):
+        """All hits, as an item may be spread over the text; then those around each place where it may start."""
+        yield hits
+        needed = MIN_SHARE * self.sizes[item]
+        if len({h for *_, h in hits}) < needed:
+            return
+        slack = len(self.items[item][3]) // 2  # words put in or left out; the next occurrence is further off
+        offsets = np.array([i - j for i, j, _ in hits])
+        order = np.argsort(offsets, kind="stable")
+        starts, n = np.unique(offsets, return_counts=True)
+        low = np.searchsorted(offsets[order], starts - slack)
+        high = np.searchsorted(offsets[order], starts + slack, "right")
+        for k in np.argsort(-n, kind="stable"):
+            if high[k] - low[k] >= needed:
+                near = order[low[k] : high[k]]
+                far_first = near[np.argsort(-np.abs(offsets[near] - starts[k]), kind="stable")]
+                yield list({hits[h][0]: hits[h] for h in far_first}.values())  # the nearest for each window
+
     def _slots(self, item, hits, words, at, codes) -> tuple[float, int]:
         """Share of slots whose value is replaced as elsewhere in the item, and values replaced."""
         _, own_words, own_at, own_codes = self.items[item]

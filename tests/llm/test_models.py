@@ -91,6 +91,17 @@ def test_questions_with_other_values_are_found(spark):
     assert templates.without_leaks(docs, items.where("false")).count() == docs.count()
 
 
+def test_questions_held_several_times_are_found():
+    question = "{} has {} apples and gives {} apples to her friend {}. How many apples does {} have now?"
+    anna, maria, ruth = (question.format(a, n, m, b, a) for a, n, m, b in (
+        ("Anna", 12, 5, "Tom"), ("Maria", 30, 7, "Paul"), ("Ruth", 41, 9, "Carl")))
+    index = templates.TemplateIndex([(1, anna), (2, maria)])
+    for text in (f"{anna} {maria}", f"{maria} {ruth}", f"{ruth} Some words between them. {anna} {maria}"):
+        assert sorted(leak.item_id for leak in index.find(text)) == [1, 2]
+    mixed = question.format("Ruth", 41, 9, "Carl", "Paula").replace("gives 9 apples", "sees no pears")
+    assert index.find(f"{mixed} {mixed}") == []
+
+
 def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     rng = random.Random(11)
     clean = ["\n".join(prose(rng, 40) for _ in range(4)) for _ in range(40)]
