@@ -1,9 +1,11 @@
 """Lines that repeat across documents, exactly or with a few characters changed.
 
-Two lines within k edits agree on at least one of the k + 1 segments of the shorter one.  So every
-line's segments go into an index under their number, text and line length, and every line probes it
-with those of its substrings that can be such a segment of a line as long or up to k characters
-shorter.  Lines that meet are compared by edit distance, computed only near the diagonal.
+Exact repeats are found by hash, whatever their length.  How many edits two lines may be apart follows
+the length of the shorter one.  Lines within k edits agree on one of k + 1 segments of the shorter one,
+with at most as many edits before it as there are segments before it, and likewise after it.  So each
+line's segments go into an index, the first half by their distance from the start and the others by that
+from the end, and every line probes it with its substrings at those distances, give or take the edits.
+Lines that meet are compared by edit distance, computed only near the diagonal.
 Everything is built from Spark's own functions.
 """
 
@@ -15,70 +17,76 @@ from pyspark.sql import functions as F
 from shelfwise.llm.corpus import read_corpus, saved
 
 MAX_EDITS = 1
-MIN_CHARS = 20  # shorter lines say too little to count as copied
+CHARS_PER_EDIT = 20  # shorter lines say too little to count as copied when they differ
 
 
-def _segment(size: Column, number: int, parts: int) -> tuple[Column, Column]:
-    """Start (from 1) and length of a segment when ``size`` characters are cut into ``parts``."""
-    longer = F.greatest(size % parts - (parts - 1 - number), F.lit(0))  # the last ones take the rest
-    short = F.floor(size / parts).cast("int")
-    before = F.greatest(size % parts - (parts - number), F.lit(0))
-    return short * number + before + 1, short + F.least(longer, F.lit(1))
+def allowed_edits(size: Column, max_edits: int, chars_per_edit: int) -> Column:
+    """Edits that a line of ``size`` characters may be away from one at least as long."""
+    return F.least(F.floor(size / chars_per_edit), F.lit(max_edits)).cast("int")
 
 
-def _key(number: int, size: Column, text: Column) -> Column:
-    return F.xxhash64(F.lit(number), size, text)
+def _segments(of: str, max_edits: int, shifted: bool) -> list[Column]:
+    """Keys of a line's segments, cut as the columns ``of``_step, _edits and _width say; with ``shifted``, of its probes."""
+    step, edits, width = (F.col(f"{of}_{name}") for name in ("step", "edits", "width"))
+    before = F.shiftright(edits, 1)  # segments that are placed from the start, less one
+    keys = []
+    for from_end in (False, True):
+        for number in range(max_edits - max_edits // 2 if from_end else max_edits // 2 + 1):
+            present = number < edits - before if from_end else number <= before
+            start = F.col("size") - width * (number + 1) + 1 if from_end else width * number + 1
+            for shift in range(-number, number + 1) if shifted else [0]:
+                inside = (start + shift >= 1) & (start + shift + width <= F.col("size") + 1)
+                key = F.xxhash64(F.lit(from_end), F.lit(number), step, F.substring("line", start + shift, width))
+                keys.append(F.when((step > 0) & present & inside, F.shiftleft(key, 1) + int(shifted)))
+    return keys
 
 
-def segment_keys(line: Column, max_edits: int) -> Column:
-    """Index keys of a line: one for each of its segments."""
-    size = F.length(line)
-    spans = [_segment(size, n, max_edits + 1) for n in range(max_edits + 1)]
-    return F.array(*[_key(n, size, F.substring(line, start, length)) for n, (start, length) in enumerate(spans)])
+def with_segment_keys(lines: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
+    """``keys`` of each ``line``: of its own segments (even), and its probes for lines as long or shorter (odd).
 
-
-def probe_keys(line: Column, max_edits: int) -> Column:
-    """Probes struct(shorter, key): substrings that may be segments of lines ``shorter`` by 0..max_edits.
-
-    Edits left of a segment shift it by at most their number, and so do those right of it; that leaves
-    only a few starts for each segment.
+    Lines are cut by their length in steps of ``chars_per_edit``.  A line that is only just in its step also
+    probes the step below.  Sizes are columns of their own, so that they are worked out once for a line.
     """
-    probes = []
-    for shorter in range(max_edits + 1):
-        size = F.length(line) - shorter
-        for n in range(max_edits + 1):
-            start, length = _segment(size, n, max_edits + 1)
-            low, high = max(-n, shorter - (max_edits - n)), min(n, shorter + max_edits - n)
-            probes += [F.struct(F.lit(shorter).alias("shorter"), F.when(
-                start + shift >= 1, _key(n, size, F.substring(line, start + shift, length))).alias("key"))
-                for shift in range(low, high + 1)]
-    return F.array(*probes)
-
-
-def close_pairs(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Pairs (a, b) of places whose lines may be within ``max_edits``, from place, segments and probes."""
-    index = lines.select(F.col("place").alias("a"), F.explode("segments").alias("key"))
-    probes = lines.select(F.col("place").alias("b"), F.inline("probes")).where("key is not null")
-    return index.join(probes, "key").where("a <> b and (shorter > 0 or a < b)").select("a", "b").distinct()
-
-
-def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """doc_id and the positions (from 0) of its lines that an earlier line repeats within ``max_edits``.
-
-    Lines are ordered by doc_id, then position; null doc_ids come first.  Lines shorter than
-    ``min_chars`` never count.
+    step = F.floor(F.col("size") / chars_per_edit).cast("int")
+    lines = lines.withColumn("size", F.length("line")).withColumn("own_step", step)
+    fewer = F.least(F.col("own_step") - 1, F.lit(max_edits))
+    lines = lines.withColumn("below_step", F.when(F.col("size") % chars_per_edit < fewer, F.col("own_step") - 1).otherwise(0))
+    for of in ("own", "below"):
+        lines = lines.withColumn(f"{of}_edits", F.least(f"{of}_step", F.lit(max_edits)))
+        lines = lines.withColumn(f"{of}_width", F.floor(
+            F.col(f"{of}_step") * chars_per_edit / (F.col(f"{of}_edits") + 1)).cast("int"))
+    return lines.withColumn("keys", F.array(
+        *_segments("own", max_edits, False), *_segments("own", max_edits, True), *_segments("below", max_edits, True)))
+
+
+def close_pairs(lines: DataFrame) -> DataFrame:
+    """Pairs (a, b) of places whose lines may be close, from place and keys; the lowest bit marks probes."""
+    keys = lines.select("place", F.explode("keys").alias("key")).where("key is not null")
+    index, probes = (keys.where(F.col("key").bitwiseAND(F.lit(1)) == probe).select(
+        F.col("place").alias(side), F.shiftright("key", 1).alias("key")) for probe, side in enumerate("ab"))
+    return index.join(probes, "key").where("a <> b").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
+    """doc_id and the positions (from 0) of its lines that an earlier line repeats.
+
+    Lines may differ by one edit for every ``chars_per_edit`` characters of the shorter one, and by
+    ``max_edits`` (at most ``chars_per_edit``) in all.  Lines are ordered by doc_id, then position; null
+    doc_ids come first.  Blank lines never count.
     """
+    if max_edits > chars_per_edit:
+        raise ValueError("max_edits must not exceed chars_per_edit")
     line = F.col("line")
     docs = docs.select("doc_id", "text")
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(
-        F.length("line") >= max(min_chars, max_edits + 1))
-    places = saved(lines.select(
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(line.rlike("\\S")).select(
         F.struct("doc_id", "at").alias("place"), F.xxhash64("line").alias("hash"),
-        F.xxhash64(F.lit(1), "line").alias("check"), segment_keys(line, max_edits).alias("segments"),
-        probe_keys(line, max_edits).alias("probes")), "lines")
-    firsts = places.groupBy("hash", "check").agg(
-        F.min("place").alias("place"), F.first("segments").alias("segments"), F.first("probes").alias("probes"))
-    pairs = saved(close_pairs(firsts, max_edits), "line_pairs")
+        F.xxhash64(F.lit(1), "line").alias("check"), "line")
+    places = saved(lines.drop("line"), "lines")
+    firsts = places.groupBy("hash", "check").agg(F.min("place").alias("place"))
+    keyed = with_segment_keys(lines.where(F.length("line") >= chars_per_edit), max_edits, chars_per_edit)
+    pairs = saved(close_pairs(keyed.groupBy("hash", "check").agg(
+        F.min("place").alias("place"), F.first("keys").alias("keys"))), "line_pairs")
 
     met = saved(pairs.select(F.explode(F.array("a", "b")).alias("place")).distinct(), "line_places")
     owners = saved(met.select("place.doc_id").distinct(), "line_owners")
@@ -86,8 +94,10 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
         F.posexplode(F.split("text", "\n")).alias("at", "line"), "doc_id").select(
         F.struct("doc_id", "at").alias("place"), "line").join(met, "place", "left_semi").distinct()
     a, b = (texts.select(F.col("place").alias(side), F.col("line").alias(f"{side}_line")) for side in "ab")
-    close = pairs.join(a, "a").join(b, "b").where(F.levenshtein("a_line", "b_line", max_edits) >= 0)
-    changed = close.select(F.greatest("a", "b").alias("place")).distinct().withColumn("changed", F.lit(True))
+    shorter = F.least(F.length("a_line"), F.length("b_line"))
+    close = pairs.join(a, "a").join(b, "b").withColumn("edits", F.levenshtein("a_line", "b_line", max_edits)).where(
+        (F.col("edits") >= 0) & (F.col("edits") <= allowed_edits(shorter, max_edits, chars_per_edit)))
+    changed = close.select(F.col("b").alias("place")).distinct().withColumn("changed", F.lit(True))
 
     known = firsts.select("hash", "check", "place").join(changed, "place", "left").select(
         "hash", "check", F.col("place").alias("first"), F.coalesce("changed", F.lit(False)).alias("changed"))
@@ -95,9 +105,9 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     return repeated.groupBy("place.doc_id").agg(F.collect_set("place.at").alias("repeated"))
 
 
-def mark_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def mark_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
     """Each row as a struct ``doc``, beside the positions of its repeated lines (null if it has none)."""
-    found = repeated_lines(docs, max_edits, min_chars).withColumnRenamed("doc_id", "owner")
+    found = repeated_lines(docs, max_edits, chars_per_edit).withColumnRenamed("doc_id", "owner")
     return docs.select(F.struct("*").alias("doc")).join(found, F.expr("doc.doc_id <=> owner"), "left").select("doc", "repeated")
 
 
@@ -106,13 +116,13 @@ def _kept_text() -> Column:
     return F.when(F.col("repeated").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
     """``docs`` with the same columns and rows, and with repeated lines taken out of ``text``.
 
     The first occurrence of each line stays.  Null texts stay null.  Rows with equal doc_id count as one
     document, so they lose the same lines.
     """
-    marked = mark_repeated_lines(docs, max_edits, min_chars)
+    marked = mark_repeated_lines(docs, max_edits, chars_per_edit)
     return marked.select(*[_kept_text().alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])
 
 

@@ -43,10 +43,10 @@ def edits(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize("max_edits", [0, 1, 2])
+@pytest.mark.parametrize("max_edits", [0, 1, 2, 3, 4])
 def test_lines_match_brute_force(spark, max_edits):
-    rng, shortest = random.Random(max_edits), 4
-    base = ["".join(rng.choice("abé") for _ in range(rng.randint(5, 11))) for _ in range(12)]
+    rng, per_edit = random.Random(max_edits), 4
+    base = ["".join(rng.choice("abé") for _ in range(rng.randint(2, 11 + 3 * max_edits))) for _ in range(15)]
 
     def changed(line):
         line = list(line)
@@ -59,20 +59,25 @@ def test_lines_match_brute_force(spark, max_edits):
     places, repeated = {}, set()
     for i, text in enumerate(texts):
         for at, line in enumerate((text or "").split("\n")):
-            if len(line) >= shortest:
+            if line:
                 places.setdefault(line, (i, at))
     for a in places:
         for b in places:
-            if places[b] < places[a] and edits(a, b) <= max_edits:
+            if places[b] < places[a] and edits(a, b) <= min(max_edits, min(len(a), len(b)) // per_edit):
                 repeated.add(a)
-    expected = {i: t and "\n".join(x for at, x in enumerate(t.split("\n")) if len(x) < shortest or (
+    expected = {i: t and "\n".join(x for at, x in enumerate(t.split("\n")) if not x or (
         x not in repeated and places[x] == (i, at))) for i, t in enumerate(texts)}
     docs = documents(spark, texts)
-    cut = lines.drop_repeated_lines(docs, max_edits, shortest)
+    cut = lines.drop_repeated_lines(docs, max_edits, per_edit)
     assert cut.columns == docs.columns
     assert {r["doc_id"]: r["text"] for r in cut.collect()} == expected
 
 
+def test_short_repeated_lines_are_removed(spark):
+    cut = lines.drop_repeated_lines(documents(spark, ["Home\n \nNews", "Home\n \nHose"])).collect()
+    assert {r["doc_id"]: r["text"] for r in cut} == {0: "Home\n \nNews", 1: " \nHose"}
+
+
 def test_close_values_share_an_anchor():
     rng = np.random.default_rng(4)
     a = rng.integers(0, 2**63, 300).astype(np.uint64)
