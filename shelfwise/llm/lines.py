@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.corpus import read_corpus, saved
 
-MAX_EDITS = 1
+MAX_EDITS = 4
 CHARS_PER_EDIT = 20  # shorter lines say too little to count as copied when they differ
 
 

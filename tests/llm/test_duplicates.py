@@ -78,6 +78,13 @@ def test_short_repeated_lines_are_removed(spark):
     assert {r["doc_id"]: r["text"] for r in cut} == {0: "Home\n \nNews", 1: " \nHose"}
 
 
+def test_long_lines_with_a_changed_word_are_removed(spark):
+    line = "The committee met on 12 March to discuss the harbour, the bridge and the new road."
+    texts = [line, line.replace("12", "27") + "\nother", line.replace("met", "sat") + "\nwords"]
+    cut = lines.drop_repeated_lines(documents(spark, texts)).collect()
+    assert {r["doc_id"]: r["text"] for r in cut} == {0: line, 1: "other", 2: "words"}
+
+
 def test_close_values_share_an_anchor():
     rng = np.random.default_rng(4)
     a = rng.integers(0, 2**63, 300).astype(np.uint64)
