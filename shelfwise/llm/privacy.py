@@ -200,6 +200,10 @@ def generalised(term: str) -> str:
     return "[number]" if any(c.isdigit() for c in term) else "[name]" if term[0].isupper() else "[word]"
 
 
+def _number(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -209,6 +213,6 @@ def personal_data(spark: SparkSession, location: str) -> DataFrame:
     found = find_personal_data(read_corpus(spark, location), ["doc_id"])
     terms = F.transform(F.coalesce("terms", F.array()), lambda t: F.struct(
         F.lit(TERM).alias("kind"), t["start"].alias("start"), t["end"].alias("end")))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    counts = [_number(kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc.doc_id", *counts, F.sha2(_listed(F.col("spans")), 256).alias("base_sha256"),
                         _listed(F.concat("spans", terms)).alias("spans"))

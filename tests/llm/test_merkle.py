@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,3 +67,19 @@ def test_manifest_matches_plain_tree(spark, block_levels):
 def test_manifest_of_nothing(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, lang string, n_chars long, text string")
     assert merkle.dataset_manifest(docs).count() == 0
+
+
+def test_job_notices_altered_texts(spark, tmp_path):
+    rows = [(i, "ab"[i % 2], "xx", 3, text) for i, text in enumerate([None, "", "a\nb", "a b"] * 10)]
+    spark.createDataFrame(rows, "doc_id long, source string, lang string, n_chars long, text string").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    trees = {name: climb([leaf(r) for r in rows if r[1] == name]) for name in "ab"}
+    top = climb([trees[name][-1][0] for name in "ab"])
+    found = merkle.manifest_check(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        i = r["doc_id"]
+        path = [*siblings(trees["ab"[i % 2]], i // 2), *siblings(top, i % 2)]
+        altered = rows[i][4] == "a\nb" and zlib.crc32(str(i).encode()) % 2 == 0
+        assert (r["leaf"], r["root"], r["proof_sha256"]) == (leaf(rows[i]), top[-1][0], sha(*path))
+        assert r["verified"] == (not altered) == (r["folded_root"] == r["root"])

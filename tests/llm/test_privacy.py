@@ -1,5 +1,6 @@
 """Personal data against the plain patterns, and disclosure on a small corpus.  All personal data here is made up."""
 
+import hashlib
 import random
 import re
 
@@ -62,3 +63,13 @@ def test_copies_are_no_evidence(spark):
     rows = privacy.find_personal_data(documents(spark, [text] * 5 + ["other words"] * 20), ["doc_id"]).collect()
     assert all(r["terms"] is None for r in rows)
     assert privacy.find_personal_data(documents(spark, []), ["doc_id"]).count() == 0
+
+
+def test_job_lists_spans(spark, tmp_path):
+    texts = ["a@b.cd or x@y.zz, 10.0.0.1 and +49 30 555 0123 or 4111 1111 1111 1111", "nobody", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r["doc_id"]: r for r in privacy.personal_data(spark, str(tmp_path)).collect()}
+    for i, text in enumerate(texts):
+        listed = ",".join(":".join(map(str, s)) for s in plain_spans(text or ""))
+        assert (rows[i]["spans"], rows[i]["base_sha256"]) == (listed, hashlib.sha256(listed.encode()).hexdigest())
+    assert [rows[0][f"n_{kind}"] for kind in privacy.KINDS] == [2, 1, 1, 1]
