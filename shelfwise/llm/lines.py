@@ -2,10 +2,13 @@
 
 Exact repeats are found by hash, whatever their length.  How many edits two lines may be apart follows
 the length of the shorter one.  Lines within k edits agree on one of k + 1 segments of the shorter one,
-with at most as many edits before it as there are segments before it, and likewise after it.  So each
-line's segments go into an index, the first half by their distance from the start and the others by that
-from the end, and every line probes it with its substrings at those distances, give or take the edits.
-Lines that meet are compared by edit distance, computed only near the diagonal.
+with at most as many edits before it as there are segments before it, and likewise after it.  So every
+line is known by the hashes of its segments, the first half by their distance from the start and the others
+by that from the end, and of the substrings at those distances, give or take the edits.
+
+Of a line only one thing matters: whether an earlier one is close.  Lines that share a hash therefore look
+through the others block by block and stop at the first close one, compared by edit distance near the
+diagonal.  Thousands of near copies of one line take a few comparisons each, and no pairs are written.
 Everything is built from Spark's own functions.
 """
 
@@ -16,8 +19,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.corpus import read_corpus, saved
 
-MAX_EDITS = 4
-CHARS_PER_EDIT = 20  # shorter lines say too little to count as copied when they differ
+MAX_EDITS = 3
+CHARS_PER_EDIT = 10  # shorter lines say too little to count as copied when they differ
+BLOCK_CHARS = 1 << 17  # of lines that a line is compared with at a time
+LINES_PER_PART = 10_000  # that visit one copy of a block
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def allowed_edits(size: Column, max_edits: int, chars_per_edit: int) -> Column:
@@ -25,8 +31,8 @@ def allowed_edits(size: Column, max_edits: int, chars_per_edit: int) -> Column:
     return F.least(F.floor(size / chars_per_edit), F.lit(max_edits)).cast("int")
 
 
-def _segments(of: str, max_edits: int, shifted: bool) -> list[Column]:
-    """Keys of a line's segments, cut as the columns ``of``_step, _edits and _width say; with ``shifted``, of its probes."""
+def _segments(of: str, max_edits: int) -> list[Column]:
+    """Hashes of a line's segments and their neighbourhood, cut as the columns ``of``_step, _edits and _width say."""
     step, edits, width = (F.col(f"{of}_{name}") for name in ("step", "edits", "width"))
     before = F.shiftright(edits, 1)  # segments that are placed from the start, less one
     keys = []
@@ -34,18 +40,19 @@ def _segments(of: str, max_edits: int, shifted: bool) -> list[Column]:
         for number in range(max_edits - max_edits // 2 if from_end else max_edits // 2 + 1):
             present = number < edits - before if from_end else number <= before
             start = F.col("size") - width * (number + 1) + 1 if from_end else width * number + 1
-            for shift in range(-number, number + 1) if shifted else [0]:
+            for shift in range(-number, number + 1):
                 inside = (start + shift >= 1) & (start + shift + width <= F.col("size") + 1)
                 key = F.xxhash64(F.lit(from_end), F.lit(number), step, F.substring("line", start + shift, width))
-                keys.append(F.when((step > 0) & present & inside, F.shiftleft(key, 1) + int(shifted)))
+                keys.append(F.when((step > 0) & present & inside, key))
     return keys
 
 
 def with_segment_keys(lines: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
-    """``keys`` of each ``line``: of its own segments (even), and its probes for lines as long or shorter (odd).
+    """``keys`` that each ``line`` shares with all lines close to it; some are null.
 
-    Lines are cut by their length in steps of ``chars_per_edit``.  A line that is only just in its step also
-    probes the step below.  Sizes are columns of their own, so that they are worked out once for a line.
+    Lines are cut by their length in steps of ``chars_per_edit``.  A line that is only just in its step is
+    also cut like those in the step below.  Sizes are columns of their own, so that they are worked out
+    once for a line.
     """
     step = F.floor(F.col("size") / chars_per_edit).cast("int")
     lines = lines.withColumn("size", F.length("line")).withColumn("own_step", step)
@@ -55,80 +62,111 @@ def with_segment_keys(lines: DataFrame, max_edits: int, chars_per_edit: int) ->
         lines = lines.withColumn(f"{of}_edits", F.least(f"{of}_step", F.lit(max_edits)))
         lines = lines.withColumn(f"{of}_width", F.floor(
             F.col(f"{of}_step") * chars_per_edit / (F.col(f"{of}_edits") + 1)).cast("int"))
-    return lines.withColumn("keys", F.array(
-        *_segments("own", max_edits, False), *_segments("own", max_edits, True), *_segments("below", max_edits, True)))
+    return lines.withColumn("keys", F.array(*_segments("own", max_edits), *_segments("below", max_edits)))
+
 
+def document_lines(docs: DataFrame) -> DataFrame:
+    """place (doc_id, text_hash, at), hash, check and line of every line with more than white space.
 
-def close_pairs(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of places whose lines may be close, from place and keys; the lowest bit marks probes."""
-    keys = lines.select("place", F.explode("keys").alias("key")).where("key is not null")
-    index, probes = (keys.where(F.col("key").bitwiseAND(F.lit(1)) == probe).select(
-        F.col("place").alias(side), F.shiftright("key", 1).alias("key")) for probe, side in enumerate("ab"))
-    return index.join(probes, "key").where("a <> b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    Lines lose white space at both ends.  Rows are told apart by doc_id and text.
+    """
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    lines = lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE))).where("line <> ''")
+    return lines.select(F.struct("doc_id", "text_hash", "at").alias("place"), F.xxhash64("line").alias("hash"),
+                        F.xxhash64(F.lit(1), "line").alias("check"), "line")
+
+
+def lines_that_meet(lines: DataFrame, max_edits: int, chars_per_edit: int) -> tuple[DataFrame, DataFrame]:
+    """Which different lines share a key (key, hash), and those lines (hash, check, line, size, first place)."""
+    lines = lines.where(F.length("line") >= chars_per_edit)
+    keys = with_segment_keys(lines, max_edits, chars_per_edit).select("hash", F.explode("keys").alias("key")).where("key is not null")
+    span = keys.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
+    shared = saved(span.where("low <> high").select("key"), "shared_segments")
+    members = saved(keys.join(shared, "key").select("key", "hash").distinct(), "segment_members")
+    met = lines.join(members.select("hash").distinct(), "hash", "left_semi").groupBy("hash", "check").agg(
+        F.min("place").alias("place"), F.first("line").alias("line"))
+    return members, saved(met.withColumn("size", F.length("line")), "met_lines")
+
+
+def close_to_earlier(lines: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
+    """hash and check of the lines that have an earlier one within the allowed edits, but unlike them."""
+    members, texts = lines_that_meet(lines, max_edits, chars_per_edit)
+    members = members.join(texts.select("hash", "check", "size"), "hash")
+    large = members.groupBy("key").agg(F.sum("size").alias("chars"), F.count("*").alias("n")).where(
+        F.col("chars") > BLOCK_CHARS).select("key", F.ceil(F.col("chars") / BLOCK_CHARS).alias("blocks"),
+                                              F.ceil(F.col("n") / LINES_PER_PART).alias("parts"))
+    members = saved(members.drop("size").join(large, "key", "left").fillna(1, ["blocks", "parts"]), "sized_members")
+
+    texts = texts.drop("size")
+    others = members.join(texts, ["hash", "check"]).groupBy(
+        "key", F.pmod("check", "blocks").alias("block"), "parts").agg(F.collect_list(F.struct("place", "line")).alias("others"))
+    others = others.withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))).drop("parts")
+
+    def close(other: Column) -> Column:
+        edits = F.levenshtein(F.col("line"), other["line"], max_edits)
+        shorter = F.least(F.length("line"), F.length(other["line"]))
+        return (other["place"] < F.col("place")) & (edits > 0) & (edits <= allowed_edits(shorter, max_edits, chars_per_edit))
+
+    found, low, high = [], 0, 1
+    most = members.agg(F.max("blocks")).first()[0] or 0
+    while low < most:  # first one block each, then four times as many every time
+        searching = members.where(F.col("blocks") > low)
+        for earlier in found:
+            searching = searching.join(earlier, ["hash", "check"], "left_anti")
+        visits = searching.join(texts, ["hash", "check"]).select(
+            "hash", "check", "place", "line", "key", F.pmod("hash", "parts").alias("part"),
+            F.explode(F.expr(f"sequence({low}L, least({high}L, blocks) - 1)")).alias("block"))
+        near = visits.join(others, ["key", "block", "part"]).where(F.exists("others", close))
+        found.append(saved(near.select("hash", "check").distinct(), "close_lines"))
+        low, high = high, 4 * high
+    if not found:
+        return lines.select("hash", "check").where("false")
+    for more in found[1:]:
+        found[0] = found[0].unionByName(more)
+    return found[0]
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
-    """doc_id and the positions (from 0) of its lines that an earlier line repeats.
+    """doc_id, text_hash and the positions (from 0) of a text's lines that an earlier line repeats.
 
     Lines may differ by one edit for every ``chars_per_edit`` characters of the shorter one, and by
     ``max_edits`` (at most ``chars_per_edit``) in all.  Lines are ordered by doc_id, then position; null
-    doc_ids come first.  Blank lines never count.
+    doc_ids come first, and texts with equal doc_id go by their hash.  Blank lines never count.
     """
     if max_edits > chars_per_edit:
         raise ValueError("max_edits must not exceed chars_per_edit")
-    line = F.col("line")
-    docs = docs.select("doc_id", "text")
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(line.rlike("\\S")).select(
-        F.struct("doc_id", "at").alias("place"), F.xxhash64("line").alias("hash"),
-        F.xxhash64(F.lit(1), "line").alias("check"), "line")
-    places = saved(lines.drop("line"), "lines")
-    firsts = places.groupBy("hash", "check").agg(F.min("place").alias("place"))
-    keyed = with_segment_keys(lines.where(F.length("line") >= chars_per_edit), max_edits, chars_per_edit)
-    pairs = saved(close_pairs(keyed.groupBy("hash", "check").agg(
-        F.min("place").alias("place"), F.first("keys").alias("keys"))), "line_pairs")
-
-    met = saved(pairs.select(F.explode(F.array("a", "b")).alias("place")).distinct(), "line_places")
-    owners = saved(met.select("place.doc_id").distinct(), "line_owners")
-    texts = docs.join(owners.withColumnRenamed("doc_id", "owner"), F.expr("doc_id <=> owner"), "left_semi").select(
-        F.posexplode(F.split("text", "\n")).alias("at", "line"), "doc_id").select(
-        F.struct("doc_id", "at").alias("place"), "line").join(met, "place", "left_semi").distinct()
-    a, b = (texts.select(F.col("place").alias(side), F.col("line").alias(f"{side}_line")) for side in "ab")
-    shorter = F.least(F.length("a_line"), F.length("b_line"))
-    close = pairs.join(a, "a").join(b, "b").withColumn("edits", F.levenshtein("a_line", "b_line", max_edits)).where(
-        (F.col("edits") >= 0) & (F.col("edits") <= allowed_edits(shorter, max_edits, chars_per_edit)))
-    changed = close.select(F.col("b").alias("place")).distinct().withColumn("changed", F.lit(True))
-
-    known = firsts.select("hash", "check", "place").join(changed, "place", "left").select(
-        "hash", "check", F.col("place").alias("first"), F.coalesce("changed", F.lit(False)).alias("changed"))
-    repeated = places.select("place", "hash", "check").join(known, ["hash", "check"]).where("changed or place <> first")
-    return repeated.groupBy("place.doc_id").agg(F.collect_set("place.at").alias("repeated"))
-
-
-def mark_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
-    """Each row as a struct ``doc``, beside the positions of its repeated lines (null if it has none)."""
-    found = repeated_lines(docs, max_edits, chars_per_edit).withColumnRenamed("doc_id", "owner")
-    return docs.select(F.struct("*").alias("doc")).join(found, F.expr("doc.doc_id <=> owner"), "left").select("doc", "repeated")
-
-
-def _kept_text() -> Column:
-    kept = F.filter(F.split("doc.text", "\n"), lambda _, at: ~F.array_contains("repeated", at))
-    return F.when(F.col("repeated").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
+    lines = document_lines(docs.select("doc_id", "text"))
+    changed = close_to_earlier(lines, max_edits, chars_per_edit).withColumn("changed", F.lit(True))
+    lines = lines.drop("line")
+    known = lines.groupBy("hash", "check").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    known = known.join(changed, ["hash", "check"], "left").where("n > 1 or changed")
+    repeated = lines.join(known, ["hash", "check"]).where("changed or place <> first")
+    return repeated.groupBy("place.doc_id", "place.text_hash").agg(F.collect_set("place.at").alias("repeated"))
+
+
+def without_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
+    """Each row as a struct ``doc``, the ``text`` that is left of it, and how many lines it lost (``removed``)."""
+    found = repeated_lines(docs, max_edits, chars_per_edit).select(
+        F.col("doc_id").alias("owner"), F.col("text_hash").alias("owner_hash"), "repeated")
+    others = [c for c in docs.columns if c != "text"]
+    split = docs.select(F.struct(*others).alias("doc"), F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
+    joined = split.join(found, F.expr("doc.doc_id <=> owner and text_hash = owner_hash"), "left")
+    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "repeated"), lambda at: F.get("lines", at))
+    text = F.array_join(F.when(F.col("repeated").isNull(), F.col("lines")).otherwise(left), "\n")
+    return joined.select("doc", text.alias("text"), F.coalesce(F.size("repeated"), F.lit(0)).cast("long").alias("removed"))
 
 
 def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
     """``docs`` with the same columns and rows, and with repeated lines taken out of ``text``.
 
-    The first occurrence of each line stays.  Null texts stay null.  Rows with equal doc_id count as one
-    document, so they lose the same lines.
+    The first occurrence of each line stays.  Null texts stay null.  Rows with equal doc_id and equal text
+    count as one document, so they lose the same lines; other rows don't touch each other.
     """
-    marked = mark_repeated_lines(docs, max_edits, chars_per_edit)
-    return marked.select(*[_kept_text().alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])
+    cut = without_repeated_lines(docs, max_edits, chars_per_edit)
+    return cut.select(*["text" if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])
 
 
 def line_dedup(spark: SparkSession, location: str) -> DataFrame:
-    """doc_id, text without repeated lines, n_lines and n_removed of a folder's documents."""
-    marked = mark_repeated_lines(read_corpus(spark, location).select("doc_id", "text"))
-    return marked.select("doc.doc_id", _kept_text().alias("text"),
-                         F.coalesce(F.size(F.split("doc.text", "\n")), F.lit(0)).alias("n_lines"),
-                         F.coalesce(F.size("repeated"), F.lit(0)).alias("n_removed"))
+    """doc_id, text without repeated lines and the number of removed_lines of a folder's documents."""
+    cut = without_repeated_lines(read_corpus(spark, location).select("doc_id", "text"))
+    return cut.select("doc.doc_id", "text", F.col("removed").alias("removed_lines"))

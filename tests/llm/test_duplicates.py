@@ -51,22 +51,22 @@ def test_lines_match_brute_force(spark, max_edits):
     def changed(line):
         line = list(line)
         for _ in range(rng.randint(0, max_edits + 1)):
-            at = rng.randrange(len(line))
+            at = rng.randrange(len(line) + 1)
             line[at : at + rng.randint(0, 1)] = rng.choice(["", "a", "ç"])
-        return "".join(line)
+        return rng.choice(["", " ", "\u3000"]) + "".join(line)
 
     texts = [None, "", "\n\n"] + ["\n".join(changed(rng.choice(base)) for _ in range(rng.randint(0, 5))) for _ in range(60)]
     places, repeated = {}, set()
     for i, text in enumerate(texts):
         for at, line in enumerate((text or "").split("\n")):
-            if line:
-                places.setdefault(line, (i, at))
+            if line.strip():
+                places.setdefault(line.strip(), (i, at))
     for a in places:
         for b in places:
             if places[b] < places[a] and edits(a, b) <= min(max_edits, min(len(a), len(b)) // per_edit):
                 repeated.add(a)
-    expected = {i: t and "\n".join(x for at, x in enumerate(t.split("\n")) if not x or (
-        x not in repeated and places[x] == (i, at))) for i, t in enumerate(texts)}
+    expected = {i: t and "\n".join(x for at, x in enumerate(t.split("\n")) if not x.strip() or (
+        x.strip() not in repeated and places[x.strip()] == (i, at))) for i, t in enumerate(texts)}
     docs = documents(spark, texts)
     cut = lines.drop_repeated_lines(docs, max_edits, per_edit)
     assert cut.columns == docs.columns
@@ -85,6 +85,23 @@ def test_long_lines_with_a_changed_word_are_removed(spark):
     assert {r["doc_id"]: r["text"] for r in cut} == {0: line, 1: "other", 2: "words"}
 
 
+def test_many_near_copies_of_a_line_take_no_pairs(spark):
+    rng = random.Random(16)
+    line = prose(rng, 20)[:110]
+    copies = []
+    for _ in range(20000):
+        at = rng.randrange(100)
+        copies.append(line[:at] + rng.choice("0123456789") + line[at + 1 :])
+    cut = lines.without_repeated_lines(documents(spark, copies)).where("removed = 0").collect()
+    assert [r["doc"]["doc_id"] for r in cut] == [0]
+
+
+def test_rows_with_equal_ids_do_not_touch_each_other(spark):
+    rows = [(1, "one\ntwo\nthree"), (1, "four\nfive\nsix"), (1, "four\nfive\nsix"), (None, "one"), (None, "seven\neight"), (2, "nine\none")]
+    cut = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in cut) == ["four\nfive\nsix"] * 2 + ["nine", "one", "seven\neight", "two\nthree"]
+
+
 def test_close_values_share_an_anchor():
     rng = np.random.default_rng(4)
     a = rng.integers(0, 2**63, 300).astype(np.uint64)
