@@ -31,38 +31,33 @@ def allowed_edits(size: Column, max_edits: int, chars_per_edit: int) -> Column:
     return F.least(F.floor(size / chars_per_edit), F.lit(max_edits)).cast("int")
 
 
-def _segments(of: str, max_edits: int) -> list[Column]:
-    """Hashes of a line's segments and their neighbourhood, cut as the columns ``of``_step, _edits and _width say."""
-    step, edits, width = (F.col(f"{of}_{name}") for name in ("step", "edits", "width"))
-    before = F.shiftright(edits, 1)  # segments that are placed from the start, less one
-    keys = []
-    for from_end in (False, True):
-        for number in range(max_edits - max_edits // 2 if from_end else max_edits // 2 + 1):
-            present = number < edits - before if from_end else number <= before
-            start = F.col("size") - width * (number + 1) + 1 if from_end else width * number + 1
-            for shift in range(-number, number + 1):
-                inside = (start + shift >= 1) & (start + shift + width <= F.col("size") + 1)
-                key = F.xxhash64(F.lit(from_end), F.lit(number), step, F.substring("line", start + shift, width))
-                keys.append(F.when((step > 0) & present & inside, key))
-    return keys
-
-
-def with_segment_keys(lines: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
-    """``keys`` that each ``line`` shares with all lines close to it; some are null.
+def _windows(max_edits: int) -> Column:
+    """Every segment by its number from the start or the end, at its own place and shifted by as many edits."""
+    sides = ((False, max_edits // 2 + 1), (True, max_edits - max_edits // 2))
+    return F.array(*[F.struct(F.lit(end).alias("from_end"), F.lit(number).alias("number"), F.lit(shift).alias("shift"))
+                     for end, segments in sides for number in range(segments) for shift in range(-number, number + 1)])
+
+
+def segment_keys(lines: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
+    """hash and key: each ``line`` shares a key with all lines close to it.
 
     Lines are cut by their length in steps of ``chars_per_edit``.  A line that is only just in its step is
-    also cut like those in the step below.  Sizes are columns of their own, so that they are worked out
-    once for a line.
+    also cut like those in the step below.  Cuts and windows are rows, which keeps the generated code small.
     """
-    step = F.floor(F.col("size") / chars_per_edit).cast("int")
-    lines = lines.withColumn("size", F.length("line")).withColumn("own_step", step)
-    fewer = F.least(F.col("own_step") - 1, F.lit(max_edits))
-    lines = lines.withColumn("below_step", F.when(F.col("size") % chars_per_edit < fewer, F.col("own_step") - 1).otherwise(0))
-    for of in ("own", "below"):
-        lines = lines.withColumn(f"{of}_edits", F.least(f"{of}_step", F.lit(max_edits)))
-        lines = lines.withColumn(f"{of}_width", F.floor(
-            F.col(f"{of}_step") * chars_per_edit / (F.col(f"{of}_edits") + 1)).cast("int"))
-    return lines.withColumn("keys", F.array(*_segments("own", max_edits), *_segments("below", max_edits)))
+    own = F.floor(F.col("size") / chars_per_edit).cast("int")
+    below = F.when(F.col("size") % chars_per_edit < F.least(own - 1, F.lit(max_edits)), own - 1).otherwise(0)
+    cuts = lines.withColumn("size", F.length("line")).select("hash", "line", "size", F.explode(F.array(own, below)).alias("step"))
+    edits = F.least("step", F.lit(max_edits))
+    cuts = cuts.where("step > 0").select("hash", "line", "size", "step", edits.alias("edits"), F.floor(
+        F.col("step") * chars_per_edit / (edits + 1)).cast("int").alias("width"))
+    found = cuts.select("*", F.explode(_windows(max_edits)).alias("window")).select("*", "window.*")
+    from_start = F.shiftright("edits", 1)  # number of the last segment that is placed from the start
+    present = F.when(F.col("from_end"), F.col("number") < F.col("edits") - from_start).otherwise(F.col("number") <= from_start)
+    start = F.when(F.col("from_end"), F.col("size") - F.col("width") * (F.col("number") + 1)).otherwise(
+        F.col("width") * F.col("number")) + F.col("shift") + 1
+    inside = (start >= 1) & (start + F.col("width") <= F.col("size") + 1)
+    return found.where(present & inside).select(
+        "hash", F.xxhash64("from_end", "number", "step", F.substring("line", start, F.col("width"))).alias("key"))
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -71,7 +66,9 @@ def document_lines(docs: DataFrame) -> DataFrame:
     Lines lose white space at both ends.  Rows are told apart by doc_id and text.
     """
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE))).where("line <> ''")
+    blank = F.lit(WHITE_SPACE)
+    ends = (F.instr(blank, F.left("line", F.lit(1))) > 0) | (F.instr(blank, F.right("line", F.lit(1))) > 0)
+    lines = lines.withColumn("line", F.when(ends, F.btrim("line", blank)).otherwise(F.col("line"))).where("line <> ''")
     return lines.select(F.struct("doc_id", "text_hash", "at").alias("place"), F.xxhash64("line").alias("hash"),
                         F.xxhash64(F.lit(1), "line").alias("check"), "line")
 
@@ -79,11 +76,12 @@ def document_lines(docs: DataFrame) -> DataFrame:
 def lines_that_meet(lines: DataFrame, max_edits: int, chars_per_edit: int) -> tuple[DataFrame, DataFrame]:
     """Which different lines share a key (key, hash), and those lines (hash, check, line, size, first place)."""
     lines = lines.where(F.length("line") >= chars_per_edit)
-    keys = with_segment_keys(lines, max_edits, chars_per_edit).select("hash", F.explode("keys").alias("key")).where("key is not null")
+    keys = segment_keys(lines, max_edits, chars_per_edit)
     span = keys.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
     shared = saved(span.where("low <> high").select("key"), "shared_segments")
     members = saved(keys.join(shared, "key").select("key", "hash").distinct(), "segment_members")
-    met = lines.join(members.select("hash").distinct(), "hash", "left_semi").groupBy("hash", "check").agg(
+    hashes = saved(members.select("hash").distinct(), "met_hashes")  # of known size, so it may be broadcast
+    met = lines.join(hashes, "hash", "left_semi").groupBy("hash", "check").agg(
         F.min("place").alias("place"), F.first("line").alias("line"))
     return members, saved(met.withColumn("size", F.length("line")), "met_lines")
 
@@ -97,15 +95,14 @@ def close_to_earlier(lines: DataFrame, max_edits: int, chars_per_edit: int) -> D
                                               F.ceil(F.col("n") / LINES_PER_PART).alias("parts"))
     members = saved(members.drop("size").join(large, "key", "left").fillna(1, ["blocks", "parts"]), "sized_members")
 
-    texts = texts.drop("size")
     others = members.join(texts, ["hash", "check"]).groupBy(
-        "key", F.pmod("check", "blocks").alias("block"), "parts").agg(F.collect_list(F.struct("place", "line")).alias("others"))
+        "key", F.pmod("check", "blocks").alias("block"), "parts").agg(F.collect_list(F.struct("place", "size", "line")).alias("others"))
     others = others.withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))).drop("parts")
 
     def close(other: Column) -> Column:
-        edits = F.levenshtein(F.col("line"), other["line"], max_edits)
-        shorter = F.least(F.length("line"), F.length(other["line"]))
-        return (other["place"] < F.col("place")) & (edits > 0) & (edits <= allowed_edits(shorter, max_edits, chars_per_edit))
+        allowed = allowed_edits(F.least("size", other["size"]), max_edits, chars_per_edit)
+        edits = F.pmod(F.levenshtein(F.col("line"), other["line"], max_edits), F.lit(max_edits + 2))  # -1 means more than that
+        return (F.abs(F.col("size") - other["size"]) <= allowed) & (other["place"] < F.col("place")) & (edits <= allowed)
 
     found, low, high = [], 0, 1
     most = members.agg(F.max("blocks")).first()[0] or 0
@@ -114,7 +111,7 @@ def close_to_earlier(lines: DataFrame, max_edits: int, chars_per_edit: int) -> D
         for earlier in found:
             searching = searching.join(earlier, ["hash", "check"], "left_anti")
         visits = searching.join(texts, ["hash", "check"]).select(
-            "hash", "check", "place", "line", "key", F.pmod("hash", "parts").alias("part"),
+            "hash", "check", "place", "size", "line", "key", F.pmod("hash", "parts").alias("part"),
             F.explode(F.expr(f"sequence({low}L, least({high}L, blocks) - 1)")).alias("block"))
         near = visits.join(others, ["key", "block", "part"]).where(F.exists("others", close))
         found.append(saved(near.select("hash", "check").distinct(), "close_lines"))
