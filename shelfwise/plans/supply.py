@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import allocation
+from shelfwise.operators import allocation, projection
 from shelfwise.operators import signals as sg
 from shelfwise.operators import supply as su
+from shelfwise.params import PlanParams
 from shelfwise.plans.planning import DEFAULT, tables
 
 
@@ -67,3 +68,11 @@ def supply_allocation(spark: SparkSession, location: str) -> DataFrame:
 def stockout_periods(spark: SparkSession, location: str) -> DataFrame:
     t = tables(spark, location)
     return su.stockout_periods(t.stock_history, t.order_lines, t.line_warehouses)
+
+
+def stock_projection(spark: SparkSession, location: str, params: PlanParams = DEFAULT) -> DataFrame:
+    return projection.stock_projection(tables(spark, location), params)
+
+
+def safety_stock_review(spark: SparkSession, location: str, params: PlanParams = DEFAULT) -> DataFrame:
+    return projection.safety_stock_review(tables(spark, location), params)
