@@ -50,8 +50,8 @@ def planning_cycle(spark: SparkSession, location: str) -> DataFrame:
     last_upload = t.forecast_uploads.agg(F.max("uploaded_at")).first()[0]
     now = dt.datetime.now().replace(microsecond=0)  # Spark reads times without a zone as this host's
     loaded_at = max(now, last_upload + dt.timedelta(seconds=1)) if last_upload else now
-    outcome = archive_plan_batch(store, team_plan, loaded_at)
+    archived = archive_plan_batch(store, team_plan, loaded_at)
     newest = store.latest_batch().first()["batch_id"]
-    if newest != outcome.upload.batch_id:
-        raise RuntimeError(f"archived batch {outcome.upload.batch_id} is not the newest ({newest})")
+    if newest != archived.batch_id:
+        raise RuntimeError(f"archived batch {archived.batch_id} is not the newest ({newest})")
     return read_plan_batch(store, newest)
