@@ -198,13 +198,12 @@ def profit_pairs(order_profit: DataFrame, order_sku: DataFrame,
     """Profit rows dated through windowed order lines, reduced per (order, SKU) on both sides.
 
     A profit row counts once per matching order line, so each side is aggregated per
-    (order, SKU) and the profit sums are weighted by the line count.  Both sides are
-    hash-partitioned on (order, SKU), so the join needs no further exchange.
+    (order, SKU) and the profit sums are weighted by the line count.  Profit covers all of history, so
+    it is cut to the window's orders before anything else is done with it.
     """
+    keys = ["platform_order_no", "sku_no"]
     profit = in_market(order_profit, marketplace, country).where(F.col("sku_no").isNotNull())
-    profit = profit.repartition("platform_order_no", "sku_no").dropDuplicates(
-        ["platform_order_no", "sku_no", "profit_id"]
-    )
+    profit = profit.join(order_sku.select(*keys), keys, "left_semi").dropDuplicates([*keys, "profit_id"])
     per_key = profit.groupBy("platform_order_no", "sku_no").agg(
         F.sum(F.coalesce("net_sales_amount", F.lit(0))).alias("net"),
         F.sum(F.coalesce("gross_profit_amount", F.lit(0))).alias("gross"),

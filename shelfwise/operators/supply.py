@@ -208,3 +208,31 @@ def stockout_periods(stock_history: DataFrame, order_lines: DataFrame, line_ware
         "p.sku_no", "p.physical_warehouse_name", "start_date", "end_date", "days_out", "last").agg(
         F.coalesce(F.sum("units"), F.lit(0)).alias("units_before")).select(
         *keys, "start_date", "end_date", "days_out", (F.col("end_date") == F.col("last")).alias("ongoing"), "units_before")
+
+
+SKETCH_SIZE = 1000  # keeps ranks within half a percent
+
+
+def transit_summaries(shipments: DataFrame) -> DataFrame:
+    """Per shipping method and month of arrival: received shipments and a mergeable sketch of their days in transit."""
+    received = shipments.where((status("shipping_status") == "received") & F.col("shipping_date").isNotNull()
+                               & F.col("warehouse_date").isNotNull())
+    days = F.datediff("warehouse_date", "shipping_date").cast("long")
+    return received.groupBy(status("shipping_method").alias("shipping_method"), F.trunc("warehouse_date", "month").alias("month")).agg(
+        F.count("*").alias("shipments"), F.kll_sketch_agg_bigint(days, F.lit(SKETCH_SIZE)).alias("sketch"))
+
+
+def transit_time_percentiles(summaries: DataFrame, months: int = 12) -> DataFrame:
+    """Rolling percentiles of days in transit per method, merged from the stored monthly summaries.
+
+    A month's figures cover the ``months`` months that end with it, up to the method's last arrival.
+    """
+    last = summaries.groupBy("shipping_method").agg(F.max("month").alias("last")).withColumnRenamed("shipping_method", "method")
+    ahead = F.transform(F.sequence(F.lit(0), F.lit(months - 1)), lambda n: F.add_months("month", n))
+    periods = summaries.withColumn("period", F.explode(ahead)).join(
+        F.broadcast(last), F.expr("shipping_method <=> method and period <= last"))  # a row per shipping method
+    merged = periods.groupBy("shipping_method", F.col("period").alias("month")).agg(
+        F.sum("shipments").alias("shipments"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
+    return merged.select("shipping_method", "month", "shipments", *[
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).cast("double").alias(name)
+        for name, share in (("p50", 0.5), ("p90", 0.9), ("p95", 0.95))])

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.operators import daily
 from shelfwise.operators import demand as dm
 from shelfwise.operators import signals as sg
 from shelfwise.plans.planning import tables
@@ -39,3 +40,9 @@ def clean_order_lines(spark: SparkSession, location: str) -> DataFrame:
     t = tables(spark, location)
     return dm.ingest_order_lines(t.order_lines, shared_dir(spark, "clean_order_lines")) \
         .select(*[f.name for f in SOURCES["order_lines"].fields], "status")
+
+
+def daily_demand_refresh(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """Bring the daily table at ``root`` up to date month by month; returns how each run restated history."""
+    lines = tables(spark, location).order_lines
+    return daily.refresh_by_month(lines, root or shared_dir(spark, "daily_demand")).report()

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.operators import allocation, projection
+from shelfwise.operators import allocation, projection, slots
 from shelfwise.operators import signals as sg
 from shelfwise.operators import supply as su
 from shelfwise.params import PlanParams
-from shelfwise.plans.planning import DEFAULT, tables
+from shelfwise.plans.monthly import monthly_plan_frames
+from shelfwise.plans.planning import DEFAULT, tables, write_table
+from shelfwise.session import shared_dir
 
 
 def eta_validation(spark: SparkSession, location: str) -> DataFrame:
@@ -76,3 +79,22 @@ def stock_projection(spark: SparkSession, location: str, params: PlanParams = DE
 
 def safety_stock_review(spark: SparkSession, location: str, params: PlanParams = DEFAULT) -> DataFrame:
     return projection.safety_stock_review(tables(spark, location), params)
+
+
+def supplier_slot_schedule(spark: SparkSession, location: str) -> DataFrame:
+    """Each order of the six-month plan with the free production slots that make it."""
+    t = tables(spark, location)
+    as_of = sg.resolve_as_of(t.order_lines)
+    _, monthly = monthly_plan_frames(t, as_of)
+    master, bought = (df.where("sku_no is not null").groupBy("sku_no").agg(F.max("supplier_name").alias(name))
+                      for df, name in ((t.sku_master, "master_supplier"), (t.purchase_lines, "bought_from")))
+    orders = monthly.where("order_qty > 0").join(master, "sku_no", "left").join(bought, "sku_no", "left").select(
+        "sku_no", "month", "order_qty", "order_by_date", F.coalesce("master_supplier", "bought_from").alias("supplier_name"))
+    orders = write_table(orders, shared_dir(spark, "monthly_orders"))
+    return slots.slot_schedule(orders, t.supplier_slots.where(F.col("slot_date") > F.lit(as_of)))
+
+
+def transit_time_percentiles(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """Rolling percentiles from monthly summaries, which are stored under ``root`` for later months."""
+    summaries = su.transit_summaries(tables(spark, location).inbound_shipments)
+    return su.transit_time_percentiles(write_table(summaries, root or shared_dir(spark, "transit_summaries")))
