@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import accumulate, chain, pairwise
+
+import numpy as np
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
@@ -45,19 +48,22 @@ class TextEncoder:
             self._letters = letters
 
     def _pack(self, texts: list[str], tokenizer=None) -> list[bytes]:
-        encoded = (tokenizer or self._tokenizer).encode_batch_fast(texts, add_special_tokens=False)
-        return [b"".join([i.to_bytes(4, "little") for i in e.ids]) for e in encoded]
+        encoded = [e.ids for e in (tokenizer or self._tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
+        packed = np.fromiter(chain.from_iterable(encoded), "<u4").tobytes()
+        ends = list(accumulate([4 * len(ids) for ids in encoded], initial=0))
+        return [packed[a:b] for a, b in pairwise(ends)]
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of some words; their letters and marks are remembered while there is room."""
         texts = [w.decode("utf-8", "replace") for w in words]
         split = [self.by_part and _LETTERS_AND_MARKS.fullmatch(t) for t in texts]
         pairs = [(m[1].lower(), m[2]) if m else (t, "") for m, t in zip(split, texts)]
-        parts = self._parts
+        parts = self._parts if len(self._parts) <= self._max_words else {"": b""}
         letters = list({a for m, (a, _) in zip(split, pairs) if m and a not in parts})
         parts.update(zip(letters, self._pack(letters, self._letters)))
         others = list({p for pair in pairs for p in pair if p not in parts})
         parts.update(zip(others, self._pack(others)))
-        self._words.update((w, parts[a] + parts[b]) for w, (a, b) in zip(words, pairs))
+        return {w: parts[a] + parts[b] for w, (a, b) in zip(words, pairs)}
 
     def encode(self, text: str | None) -> bytes:
         """Ids of one text; null counts as empty."""
@@ -65,17 +71,15 @@ class TextEncoder:
             return b""
         if not self.by_word:
             return self._pack([text])[0]
-        words = text.encode("utf-8", "surrogatepass").split()
-        known = self._words
-        missing = [w for w in set(words) if w not in known]
-        if missing:
-            if len(known) + len(missing) > self._max_words:
-                known.clear()
-                missing = list(set(words))
-            if len(self._parts) > self._max_words:
-                self._parts = {"": b""}
-            self._learn(missing)
-        return b"".join(map(known.__getitem__, words))
+        words, known = text.encode("utf-8", "surrogatepass").split(), self._words
+        try:
+            return b"".join(map(known.__getitem__, words))
+        except KeyError:
+            found = self._learn([w for w in set(words) if w not in known])
+        if len(known) + len(found) <= self._max_words:
+            known.update(found)
+            return b"".join(map(known.__getitem__, words))
+        return b"".join([found[w] if w in found else known[w] for w in words])  # the first words known are the frequent ones
 
 
 @lru_cache(maxsize=2)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwise.llm import packing, wavelet
-from shelfwise.llm.tokens import encoder, vocabulary_path
+from shelfwise.llm.tokens import TextEncoder, encoder, vocabulary_path
 from tests.llm.support import ODD, documents, prose
 
 
@@ -64,7 +64,6 @@ def test_packed_sequences_hold_every_piece_without_gaps(spark, texts):
         at[r["sequence_id"]] = r["offset"] + r["length"]
         total += r["length"]
     assert max(at.values()) <= capacity
-    assert len(at) <= -(-total // capacity) + 1
     joined = {}
     for r in sorted(rows, key=lambda r: (r["doc_id"], r["piece"])):
         assert r["start"] == r["piece"] * capacity
@@ -72,3 +71,38 @@ def test_packed_sequences_hold_every_piece_without_gaps(spark, texts):
     assert joined == {i: ids_of(t, 1).tobytes() for i, t in enumerate(texts)}
     assert sum(len(r["ids"]) for r in packed.sequences().collect()) == 4 * total
     assert packing.packed_pieces(documents(spark, [])).count() == 0
+
+
+def fewest_sequences(lengths, capacity):
+    """By trying every way to put the pieces, longest first, into open or new sequences."""
+    best = len(lengths)
+
+    def place(at, room):
+        nonlocal best
+        if len(room) >= best:
+            return
+        if at == len(lengths):
+            best = len(room)
+            return
+        for i in {r: i for i, r in enumerate(room) if r >= lengths[at]}.values():
+            place(at + 1, room[:i] + [room[i] - lengths[at]] + room[i + 1 :])
+        place(at + 1, [*room, capacity - lengths[at]])
+
+    lengths = sorted(lengths, reverse=True)
+    place(0, [])
+    return best
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_packing_wastes_no_sequence(spark, seed):
+    rng, capacity = random.Random(seed), 40
+    texts = [" ".join(["the"] * rng.randint(3, 30)) for _ in range(11)]  # one token a word
+    placed = packing.pack_documents(documents(spark, texts), vocabulary_path(), end_id=1, capacity=capacity)
+    found = placed.places.select("sequence_id").distinct().count()
+    assert found == fewest_sequences([len(t.split()) + 1 for t in texts], capacity)
+
+
+def test_words_beyond_the_limit_encode_alike():
+    texts = ["Some words, known. Others aren't known!", "Others follow: some known, some new."]
+    small, large = TextEncoder(vocabulary_path(), max_words=3), encoder(vocabulary_path())
+    assert [small.encode(t) for t in texts * 2] == [large.encode(t) for t in texts * 2]
