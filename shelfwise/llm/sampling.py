@@ -115,13 +115,15 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     """Fingerprint every document (doc_id, text), its edited text, and compare both and the next one.
 
     Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next.
-    Null texts count as empty and a null doc_id comes first.  Of rows with equal doc_id the one with
-    the greatest text counts.
+    Null texts count as empty and a null doc_id comes first.  Rows with equal doc_id follow each other in
+    order of their text.
     """
     no_id = F.lit(-(1 << 63)).cast("long")
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), no_id).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    if not docs.groupBy("key").count().where("count > 1").isEmpty():
-        docs = docs.groupBy("key").agg(F.max("text").alias("text"))
+    ids = None
+    if not docs.groupBy("key").count().where("count > 1").isEmpty():  # then places in that order tell rows apart
+        ranked = rank_rows(docs.withColumnRenamed("key", "id"), [F.col("id").asc(), F.col("text").asc()], "key")
+        docs, ids = ranked.select("key", "text"), ranked.select("key", "id")
     following = next_documents(docs)
     edited = borrowed_endings(docs, following)
     both = edited.select("key", F.inline(F.array(F.struct(F.lit(False).alias("changed"), "text"),
@@ -133,8 +135,10 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     prints = digest.join(prints.hint("merge"), "key").join(following.select("key", "next_key"), "key")
     prints = saved(prints, "fingerprints")
     others = prints.select(F.col("key").alias("next_key"), F.col("fingerprint").alias("next_fingerprint"))
-    return prints.join(others, "next_key").select(
-        F.nullif("key", no_id).alias("doc_id"), "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+    compared = prints.join(others, "next_key")
+    compared = compared.withColumn("id", F.col("key")) if ids is None else compared.join(ids, "key")
+    return compared.select(
+        F.nullif("id", no_id).alias("doc_id"), "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
 

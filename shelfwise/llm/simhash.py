@@ -77,14 +77,16 @@ def spanning_links(prints: np.ndarray, max_distance: int) -> list[tuple[int, int
 
 
 def fingerprint_documents(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and fingerprint (its 64 bits as a signed integer) of every document."""
+    """doc_id, text_hash and print (the fingerprint's 64 bits as a signed integer) of every document."""
 
     def prints(batches):
         for batch in batches:
-            found = np.array([fingerprint(text.as_py(), shingle) for text in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "print": found.view(np.int64)})
+            found = np.array([fingerprint(text.as_py(), shingle) for text in batch.column(2)], np.uint64)
+            yield pa.RecordBatch.from_pydict(
+                {"doc_id": batch.column(0), "text_hash": batch.column(1), "print": found.view(np.int64)})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(prints, "doc_id long, print long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        prints, "doc_id long, text_hash long, print long")
 
 
 def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -121,25 +123,35 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = MAX_D
     smallest; a component that has no other keeps null.
     """
     prints = saved(fingerprint_documents(docs, shingle), "fingerprints")
-    component = connected_components(near_links(prints, max_distance)).withColumnRenamed("node", "print")
     first = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    first = first.join(component, "print", "left").withColumn("component", F.coalesce("component", "print"))
+    first = _with_component(first, prints, max_distance)
     smallest = first.groupBy("component").agg(F.min("first").alias("component_id"))
     labels = first.join(smallest, "component").select("print", "component_id")
     return prints.join(labels, "print").select("doc_id", "print", "component_id")
 
 
+def _with_component(by_print: DataFrame, prints: DataFrame, max_distance: int) -> DataFrame:
+    """``by_print`` (a row per fingerprint) with the smallest fingerprint of each one's component."""
+    component = connected_components(near_links(prints, max_distance)).withColumnRenamed("node", "print")
+    return by_print.join(component, "print", "left").withColumn("component", F.coalesce("component", "print"))
+
+
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Of each group of near-duplicates, the document with the smallest doc_id, with all its columns.
 
-    Of repeated rows with that doc_id one stays.  Rows without doc_id can't be told apart and all stay.
+    Null doc_ids come last, and texts with equal doc_id go by their hash.  Of rows that repeat both, one stays.
     """
-    groups = near_duplicates(docs, shingle, max_distance).where("doc_id = component_id")
-    kept = saved(groups.groupBy("doc_id").agg(F.count("*").alias("copies")), "kept_documents")
-    once = docs.join(kept.where("copies = 1"), "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    prints = saved(fingerprint_documents(docs, shingle), "fingerprints")
+    own = prints.groupBy("print", "doc_id", "text_hash").agg(F.count("*").alias("copies"))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "copies")
+    first = _with_component(own.groupBy("print").agg(F.min(row).alias("first")), prints, max_distance)
+    kept = saved(first.groupBy("component").agg(F.min("first").alias("k")).select(
+        F.col("k.doc_id").alias("kept_id"), F.col("k.text_hash").alias("kept_hash"), F.col("k.copies").alias("copies")), "kept_documents")
+    same = F.expr("doc_id <=> kept_id") & (F.xxhash64("text") == F.col("kept_hash"))
+    once = docs.join(kept.where("copies = 1"), same, "left_semi")
     repeated = kept.where("copies > 1")
     if not repeated.isEmpty():
-        once = once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        once = once.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
     return once.select(*docs.columns)
 
 

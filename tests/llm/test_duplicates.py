@@ -133,3 +133,11 @@ def test_groups_match_brute_force(spark):
     kept = simhash.keep_one_of_each(docs.unionByName(docs))  # every row twice
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group))
+
+
+def test_near_duplicates_with_equal_ids_are_told_apart(spark):
+    rng = random.Random(17)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    rows = [(1, a), (1, b), (1, b), (2, a), (None, c), (None, c), (None, b)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(1, a), (1, b), (0, c)])

@@ -76,6 +76,9 @@ def test_likeness_estimates_weighted_jaccard(spark):
     assert np.mean(errors) < 0.06
     assert rows[3]["fingerprint"] == rows[4]["fingerprint"]
     assert sampling.compare_with_edited(documents(spark, [])).count() == 0
+    same_id = spark.createDataFrame([(1, "a b c d"), (1, "e f g h"), (None, None)], "doc_id long, text string")
+    rows = sampling.compare_with_edited(same_id).collect()
+    assert sorted((r["doc_id"] or 0, r["n_chars"]) for r in rows) == [(0, 0), (1, 7), (1, 7)]
 
 
 def test_questions_with_other_values_are_found(spark):
