@@ -90,10 +90,10 @@ def close_to_earlier(lines: DataFrame, max_edits: int, chars_per_edit: int) -> D
     """hash and check of the lines that have an earlier one within the allowed edits, but unlike them."""
     members, texts = lines_that_meet(lines, max_edits, chars_per_edit)
     members = members.join(texts.select("hash", "check", "size"), "hash")
-    large = members.groupBy("key").agg(F.sum("size").alias("chars"), F.count("*").alias("n")).where(
-        F.col("chars") > BLOCK_CHARS).select("key", F.ceil(F.col("chars") / BLOCK_CHARS).alias("blocks"),
-                                              F.ceil(F.col("n") / LINES_PER_PART).alias("parts"))
-    members = saved(members.drop("size").join(large, "key", "left").fillna(1, ["blocks", "parts"]), "sized_members")
+    groups = members.groupBy("key").agg(F.sum("size").alias("chars"), F.count("*").alias("n"), F.bit_xor("hash").alias("whose"))
+    groups = groups.groupBy("chars", "n", "whose").agg(F.min("key").alias("key"))  # near copies share most keys; one is enough
+    groups = groups.select("key", F.ceil(F.col("chars") / BLOCK_CHARS).alias("blocks"), F.ceil(F.col("n") / LINES_PER_PART).alias("parts"))
+    members = saved(members.drop("size").join(groups, "key"), "sized_members")
 
     others = members.join(texts, ["hash", "check"]).groupBy(
         "key", F.pmod("check", "blocks").alias("block"), "parts").agg(F.collect_list(F.struct("place", "size", "line")).alias("others"))
