@@ -40,7 +40,8 @@ class WaveletMatrix:
         for bit in range(bits - 1, -1, -1):
             ones = (rest & rest.dtype.type(1 << bit)).astype(bool)
             planes.append(np.packbits(ones).tobytes())
-            rest = np.concatenate([rest.take(np.flatnonzero(~ones)), rest.take(np.flatnonzero(ones))])
+            if bit:  # nothing is ordered by the last one
+                rest = np.concatenate([rest.take(np.flatnonzero(~ones)), rest.take(np.flatnonzero(ones))])
             zeros.append(len(ids) - int(np.count_nonzero(ones)))
         return cls(len(ids), b"".join(planes), zeros)
 
