@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.operators import listings
 from shelfwise.operators import plan as pl
 from shelfwise.operators import review as rv
 from shelfwise.operators import signals as sg
@@ -66,3 +67,8 @@ def join_key_audit(spark: SparkSession, location: str) -> DataFrame:
 def listing_match(spark: SparkSession, location: str) -> DataFrame:
     t = tables(spark, location)
     return rv.listing_match(t.marketplace_listings, t.sku_master)
+
+
+def listing_suggestions(spark: SparkSession, location: str) -> DataFrame:
+    t = tables(spark, location)
+    return listings.listing_suggestions(t.marketplace_listings, t.sku_master)

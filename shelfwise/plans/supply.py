@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import allocation, projection, slots
+from shelfwise.operators import allocation, backtest, margin, projection, slots
 from shelfwise.operators import signals as sg
 from shelfwise.operators import supply as su
 from shelfwise.params import PlanParams
 from shelfwise.plans.monthly import monthly_plan_frames
 from shelfwise.plans.planning import DEFAULT, tables, write_table
 from shelfwise.session import shared_dir
+from shelfwise.sources.buckets import save_bucketed
 
 
 def eta_validation(spark: SparkSession, location: str) -> DataFrame:
@@ -98,3 +99,18 @@ def transit_time_percentiles(spark: SparkSession, location: str, root: str | Non
     """Rolling percentiles from monthly summaries, which are stored under ``root`` for later months."""
     summaries = su.transit_summaries(tables(spark, location).inbound_shipments)
     return su.transit_time_percentiles(write_table(summaries, root or shared_dir(spark, "transit_summaries")))
+
+
+def stockout_warning_backtest(spark: SparkSession, location: str, params: PlanParams = DEFAULT) -> DataFrame:
+    return backtest.stockout_warning_backtest(tables(spark, location), params)
+
+
+def monthly_margin(spark: SparkSession, location: str, buckets: int | None = None) -> DataFrame:
+    """Margins from order lines and profit, which are first stored in ``buckets`` by order and SKU.
+
+    Without a number, there are as many buckets as shuffle partitions.
+    """
+    t = tables(spark, location)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = [save_bucketed(t.table(name), name, margin.ORDER_KEYS, buckets) for name in ("order_lines", "order_profit")]
+    return margin.monthly_margin(*stored)
