@@ -6,6 +6,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -53,6 +55,48 @@ def test_text_scores(spark):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+@pytest.mark.parametrize("spread_above", [30, 10**6])
+def test_word_states_equal_plain_counts(monkeypatch, spread_above):
+    monkeypatch.setattr(suffix_tree, "SPREAD_ABOVE", spread_above)
+    rng = random.Random(12)
+    texts = [" ".join(rng.choices(["a", "b", "c", "d", f"rare{i}"], [9, 5, 5, 3, 1], k=rng.randint(0, 30))) for i in range(60)]
+    texts += ["x y"] * 3 + [None]
+    tokens = [(t or "").encode().split() + [b""] for t in texts]
+    learned = [own for i, own in enumerate(tokens) if i % 4]
+    counts = Counter(w for own in learned for w in own)
+    pairs = Counter(pair for own in learned for pair in zip([b"", *own], own))
+    total, n_buckets, asked, groups = sum(counts.values()), 3, {}, []
+    for start in range(0, len(texts), 16):
+        ids = range(start, min(start + 16, len(texts)))
+        group = suffix_tree.WordGroup(pa.table({"doc_id": ids, "held_out": [i % 4 == 0 for i in ids], "text": [texts[i] for i in ids]}), n_buckets)
+        seen = np.array([counts[w] for w in group.distinct])
+        own = suffix_tree.WordPairs(group, seen, n_buckets)
+        for bucket, codes, n in own.asks(group, seen, total):
+            asked.setdefault(bucket, []).append((len(groups), codes, n))
+        groups.append((group, seen, own, {}))
+    for bucket, messages in asked.items():
+        for (at, *_), answer in zip(messages, suffix_tree.add_up_pairs([m[1] for m in messages], [m[2] for m in messages])):
+            groups[at][3][bucket] = answer
+
+    def is_state(word):
+        if counts[word] > spread_above:
+            return True
+        weight = 2 * counts[word] ** 0.8
+        own = {w: ((pairs[word, w] + weight * p) / (counts[word] + weight), p) for w, p in chances.items()}
+        return sum(a * math.log2(a / p) for a, p in own.values()) >= suffix_tree.MIN_DIVERGENCE
+
+    chances = {w: 2 ** (round(8 * math.log2(n / total)) / 8) for w, n in counts.items()}
+    states = {w for w, n in counts.items() if n > 1 and is_state(w)}
+    assert {b"a", b"x", b""} <= states
+    for group, seen, own, answers in groups:
+        found = own.log_chances(seen, np.full(len(own.at), -2.0), answers)
+        expected = []
+        for before, word in ((b, w) for words in group.words for b, w in zip([b"", *words], words)):
+            weight = 2 * counts[before] ** 0.8
+            expected.append(math.log10((pairs[before, word] + weight * 0.01) / (counts[before] + weight)) if before in states else -2.0)
+        assert np.allclose(found, expected)
+
+
 def test_states_are_distributions(spark):
     rng = random.Random(9)
     packed = [(bytes([32]).join(bytes(rng.choice([1, 1, 2, 3]) for _ in range(20)) for _ in range(50)),)]
