@@ -89,7 +89,7 @@ def test_word_states_equal_plain_counts(monkeypatch, spread_above):
     states = {w for w, n in counts.items() if n > 1 and is_state(w)}
     assert {b"a", b"x", b""} <= states
     for group, seen, own, answers in groups:
-        found = own.log_chances(seen, np.full(len(own.at), -2.0), answers)
+        found = own.log_chances(seen, np.full(len(group.at), -2.0), answers)
         expected = []
         for before, word in ((b, w) for words in group.words for b, w in zip([b"", *words], words)):
             weight = 2 * counts[before] ** 0.8
