@@ -4,6 +4,9 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pandas as pd
+from pyspark.sql import functions as F
+
 from shelfwise.operators import backtest, listings, margin
 from shelfwise.sources.buckets import save_bucketed
 from shelfwise.sources.tables import PlanningTables
@@ -75,3 +78,21 @@ def test_similar_codes_equal_a_comparison_of_all_pairs(spark):
     for least in (0.5, 0.6, 0.8):
         found = {(r[0], r[1]): r[2] for r in listings.similar_codes(*frames, least).collect()}
         assert found == {pair: s for pair, s in expected.items() if s >= least}
+
+
+def test_only_codes_with_several_rare_runs_in_common_are_compared(spark, monkeypatch):
+    """Numbered codes have few different runs of characters, so most share some but hardly any are similar."""
+    compared = spark.sparkContext.accumulator(0)
+    likeness = listings.likeness.func
+
+    @F.pandas_udf("double")
+    def counted(a: pd.Series, b: pd.Series) -> pd.Series:
+        compared.add(len(a))
+        return likeness(a, b)
+
+    monkeypatch.setattr(listings, "likeness", counted)
+    skus = [f"hm{n:08d}-gy" for n in range(0, 90000, 31)]
+    frames = [spark.createDataFrame([(c,) for c in own], "code string") for own in ([f"{c}-mka" for c in skus], skus)]
+    found = {(r[0], r[1]) for r in listings.similar_codes(*frames, 0.6).collect()}
+    assert {(f"{c}-mka", c) for c in skus} <= found
+    assert compared.value < len(skus) ** 2 / 40
