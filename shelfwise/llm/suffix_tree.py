@@ -9,7 +9,8 @@ next shorter one, and within the shared class words go by their frequency, with
 
 Counts come from all training documents.  Documents lie in groups, and words and pairs of words in buckets:
 a group sends each bucket what it has once and gets the counts back, so no task or executor holds the whole
-vocabulary.  The followers of very frequent words are spread over all buckets.
+vocabulary.  The followers of very frequent words are spread over several buckets, whose sums are added up
+to decide whether the word is a state.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ MAX_CONTEXT = 4  # symbols
 MIN_CONTEXT_SHARE = 1e-3  # of all symbols that follow a context, so each length has 1000 contexts at most
 MIN_WORD_SHARE = 0.004  # of all tokens, so symbols fit a byte
 MIN_DIVERGENCE = 0.005  # bits
-SPREAD_ABOVE = 1 << 18  # occurrences of a word whose followers go to all buckets
+SPREAD_ABOVE = 1 << 18  # occurrences of a word for each bucket that its followers go to
 FOLLOWER_BITS = 28  # of a pair's code; the others tell the first word
 OTHER, EDGE = 1, 32  # symbols of all other words and of a text's start and end
 _COUNTS_SCHEMA = "bucket long, grp long, words binary, counts binary"
@@ -167,11 +168,13 @@ class WordPairs:
         self.asked = np.flatnonzero(seen[self.before] > 1)
         pairs, self.which = np.unique(self.before[self.asked] * len(seen) + group.at[self.asked], return_inverse=True)
         self.first, self.then = pairs // len(seen), pairs % len(seen)
-        self.spread = seen[self.first] > SPREAD_ABOVE
         follower = mixed(group.hashes[self.then])
-        context = mixed(group.hashes[self.first] + np.where(self.spread, follower, np.uint64(0)))
+        context = mixed(group.hashes[self.first])
         bits = np.uint64(FOLLOWER_BITS)
         self.codes = context >> bits << bits | follower >> np.uint64(64 - FOLLOWER_BITS)
+        spread = np.flatnonzero(seen[self.first] > SPREAD_ABOVE)
+        part = follower[spread] % (seen[self.first[spread]] // SPREAD_ABOVE + 1).astype(np.uint64)
+        context[spread] = mixed(context[spread] + part)
         bucket = (context % np.uint64(n_buckets)).astype(np.int64)
         order = np.argsort(bucket.astype(np.min_scalar_type(n_buckets)), kind="stable")  # fast for short numbers
         own, starts = np.unique(bucket[order], return_index=True)
@@ -181,15 +184,20 @@ class WordPairs:
         """For each bucket the pairs' codes, with how rare the follower is, and their counts in this group."""
         n = np.bincount(self.which, group.learned[self.asked], len(self.codes)).astype(np.uint32)
         rare = np.clip(np.round(-8 * np.log2(np.maximum(seen[self.then], 1) / max(1, n_tokens))), 1, 255)
-        rare = np.where(self.spread, 0, rare).astype(np.uint8)
+        rare = rare.astype(np.uint8)
         for bucket, own in self.buckets.items():
             yield bucket, _planes(self.codes[own]) + rare[own].tobytes(), _planes(n[own])
 
-    def log_chances(self, seen: np.ndarray, shorter: np.ndarray, answers: dict[int, bytes]) -> np.ndarray:
-        """log10 probability of every word, from that by the shorter contexts and the buckets' answers."""
+    def log_chances(self, seen: np.ndarray, shorter: np.ndarray, answers: dict[int, bytes], plain: np.ndarray) -> np.ndarray:
+        """log10 probability of every word, from that by the shorter contexts and the buckets' answers.
+
+        ``plain`` are the codes of spread words that are no states.
+        """
         answer = np.zeros(len(self.codes), np.int64)
         for bucket, own in self.buckets.items():
             answer[own] = _from_planes(answers[bucket], np.uint32)
+        if len(plain):
+            answer[np.isin(self.codes >> np.uint64(FOLLOWER_BITS), plain)] = 0
         known = answer[self.which]
         known, at = known[known > 0] - 1, self.asked[known > 0]
         occurrences = seen[self.before[at]]
@@ -199,27 +207,62 @@ class WordPairs:
         return chances
 
 
-def add_up_pairs(asked: list[bytes], counts: list[bytes]) -> list[bytes]:
+class SpreadWords(NamedTuple):
+    """Words whose followers lie in several buckets."""
+
+    codes: np.ndarray  # sorted, as in the codes of pairs
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, counts: dict[bytes, int]) -> SpreadWords:
+        found = sorted((xxhash.xxh64_intdigest(w), n) for w, n in counts.items() if n > SPREAD_ABOVE)
+        codes = mixed(np.array([h for h, _ in found], np.uint64)) >> np.uint64(FOLLOWER_BITS)
+        order = np.argsort(codes)
+        return cls(codes[order], np.array([n for _, n in found], np.int64)[order])
+
+    def plain(self, sums: np.ndarray) -> np.ndarray:
+        """Codes of those that are no states, by the sums of all buckets (code, gain, covered)."""
+        at, _ = _positions(self.codes, sums["code"])
+        return sums["code"][divergence(sums["gain"], sums["covered"], self.counts[at]) < MIN_DIVERGENCE]
+
+
+SUMS = np.dtype([("code", np.uint64), ("gain", np.float64), ("covered", np.float64)])
+
+
+def divergence(gain: np.ndarray, covered: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Bits by which words' smoothed followers diverge from the overall frequencies.
+
+    ``gain`` is the part of the followers seen, ``covered`` their overall frequency.
+    """
+    left = smoothing(total) / (total + smoothing(total))
+    return gain + np.maximum(0, 1 - covered) * left * np.log2(left)
+
+
+def add_up_pairs(asked: list[bytes], counts: list[bytes], spread: SpreadWords) -> tuple[list[bytes], np.ndarray]:
     """For each message and pair: 0 if the first word is no state, else 1 more than the pair's count in all groups.
 
-    A word is a state if its smoothed followers diverge from the words' overall frequencies.  Words whose
-    followers are spread over the buckets always are: they are frequent enough to know their followers.
+    A word is a state if its smoothed followers diverge from the words' overall frequencies.  For spread words
+    that takes the sums of all buckets: they are answered as states, and this bucket's sums are returned too.
     """
     sizes = [len(message) // 9 for message in asked]
     codes = np.concatenate([_from_planes(message[: 8 * n], np.uint64) for message, n in zip(asked, sizes)])
     rare = np.concatenate([np.frombuffer(message, np.uint8, n, 8 * n) for message, n in zip(asked, sizes)])
     codes, first, which = np.unique(codes, return_index=True, return_inverse=True)
     n = np.bincount(which, np.concatenate([_from_planes(c, np.uint32) for c in counts]))
-    rare, chance = rare[first], 2.0 ** (rare[first] / -8.0)
-    _, context = np.unique(codes >> np.uint64(FOLLOWER_BITS), return_inverse=True)
+    chance = 2.0 ** (rare[first] / -8.0)
+    words, context = np.unique(codes >> np.uint64(FOLLOWER_BITS), return_inverse=True)
     total = np.bincount(context, n)
+    at, is_spread = _positions(spread.codes, words)
+    total[is_spread] = spread.counts[at[is_spread]]
     weight = smoothing(total)
     own = (n + weight[context] * chance) / (total + weight)[context]
-    unseen = np.maximum(0, 1 - np.bincount(context, np.where(n > 0, chance, 0))) * weight / (total + weight)
-    divergence = np.bincount(context, np.where(n > 0, own * np.log2(own / chance), 0)) + unseen * np.log2(weight / (total + weight))
-    state = (rare == 0) | (divergence >= MIN_DIVERGENCE)[context]
-    answer = np.where(state, n + 1, 0).astype(np.uint32)[which]
-    return [_planes(part) for part in np.split(answer, np.cumsum(sizes)[:-1])]
+    gain = np.bincount(context, np.where(n > 0, own * np.log2(own / chance), 0))
+    covered = np.bincount(context, np.where(n > 0, chance, 0))
+    state = is_spread | (divergence(gain, covered, total) >= MIN_DIVERGENCE)
+    answer = np.where(state[context], n + 1, 0).astype(np.uint32)[which]
+    sums = np.zeros(is_spread.sum(), SUMS)
+    sums["code"], sums["gain"], sums["covered"] = words[is_spread], gain[is_spread], covered[is_spread]
+    return [_planes(part) for part in np.split(answer, np.cumsum(sizes)[:-1])], sums
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -239,6 +282,7 @@ class Vocabulary(NamedTuple):
     n_once: int
     symbols: dict[bytes, int]  # of frequent words
     frequent: int  # tokens that are frequent words
+    spread: SpreadWords
 
     def encode(self, words: list[bytes]) -> bytes:
         """The symbol string of a text's words."""
@@ -271,13 +315,15 @@ def _vocabulary(counts: DataFrame) -> Vocabulary:
         for batch in batches:
             for words, own in zip(*(c.to_pylist() for c in batch.columns)):
                 found = [(w, n) for w, n in zip(words.split(b" "), np.frombuffer(own, np.int64).tolist())
-                         if w and n >= MIN_WORD_SHARE * n_tokens]
+                         if n > SPREAD_ABOVE or n >= MIN_WORD_SHARE * n_tokens]
                 yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.binary()),
                                                   pa.array([n for _, n in found], pa.int64())], ["word", "n"])
 
-    words = sorted(counts.select("words", "counts").mapInArrow(frequent, "word binary, n long").collect())
+    found = {bytes(w): n for w, n in counts.select("words", "counts").mapInArrow(frequent, "word binary, n long").collect()}
+    words = sorted((w, n) for w, n in found.items() if w and n >= MIN_WORD_SHARE * n_tokens)
     free = [s for s in range(OTHER + 1, 256) if s != EDGE]
-    return Vocabulary(n_tokens, n_kinds, n_once, {bytes(w): s for (w, _), s in zip(words, free)}, sum(n for _, n in words))
+    return Vocabulary(n_tokens, n_kinds, n_once, {w: s for (w, _), s in zip(words, free)}, sum(n for _, n in words),
+                      SpreadWords.of(found))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -334,14 +380,22 @@ def score_texts(docs: DataFrame) -> DataFrame:
         return _packed([(bucket, key[0].as_py(), codes, n) for bucket, codes, n in asks])
 
     def answer_pairs(key, table):
-        """Answers to each group; their bucket numbers are negative, to tell them from those about words."""
-        answers = add_up_pairs(table.column("words").to_pylist(), table.column("counts").to_pylist())
-        return _packed([(-1 - key[0].as_py(), grp, None, own) for grp, own in zip(table.column("grp").to_pylist(), answers)])
+        """Answers to each group, and the bucket's sums for spread words (no group).
+
+        Their bucket numbers are negative, to tell them from those about words.
+        """
+        answers, sums = add_up_pairs(table.column("words").to_pylist(), table.column("counts").to_pylist(), known.spread)
+        bucket = -1 - key[0].as_py()
+        rows = [(bucket, grp, None, own) for grp, own in zip(table.column("grp").to_pylist(), answers)]
+        return _packed(rows + [(bucket, None, None, sums.tobytes())] * (len(sums) > 0))
 
     word_counts = counts.where("grp is not null")
     pairs = grouped.cogroup(word_counts.groupBy("grp")).applyInArrow(ask_pairs, _COUNTS_SCHEMA)
     pairs = saved(pairs.groupBy("bucket").applyInArrow(answer_pairs, _COUNTS_SCHEMA), "pair_counts")
 
+    plain = known.spread.plain(_added_sums(pairs.where("grp is null")))
+    pairs = pairs.where("grp is not null")
+
     def score(key, table, answers):
         group, answers = WordGroup(table, n_buckets), _by_bucket(answers)
         seen = group.total_counts(answers)
@@ -351,7 +405,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         classes = np.frombuffer(known.encode(group.distinct), np.uint8).copy()
         classes[group.end] = EDGE
         shorter = tree.symbol_scores(classes[group.at[:-1]].tobytes()) + within[group.at]
-        chances = pairs.log_chances(seen, shorter, {-1 - bucket: own for bucket, own in answers.items() if bucket < 0})
+        chances = pairs.log_chances(seen, shorter, {-1 - bucket: own for bucket, own in answers.items() if bucket < 0}, plain)
         n = len(group.rows)
         doc_ids, held_out, _ = zip(*group.rows)
         columns = [doc_ids, held_out, np.bincount(group.text, minlength=n), np.bincount(group.text[seen[group.at] > 0], minlength=n),
@@ -364,6 +418,20 @@ def score_texts(docs: DataFrame) -> DataFrame:
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
+def _added_sums(packed: DataFrame) -> np.ndarray:
+    """The buckets' sums for spread words, added up; one row per such word."""
+
+    def unpacked(batches):
+        for batch in batches:
+            for own in batch.column(0).to_pylist():
+                sums = np.frombuffer(own, SUMS)
+                yield pa.RecordBatch.from_pydict({"code": sums["code"].astype(np.int64), "gain": sums["gain"].copy(), "covered": sums["covered"].copy()})
+
+    rows = packed.select("counts").mapInArrow(unpacked, "code long, gain double, covered double").groupBy("code").agg(
+        F.sum("gain"), F.sum("covered")).collect()
+    return np.array([tuple(r) for r in rows], SUMS)
+
+
 def _by_bucket(answers: pa.Table) -> dict[int, bytes]:
     return dict(zip(answers.column("bucket").to_pylist(), answers.column("counts").to_pylist()))
 

@@ -55,6 +55,19 @@ def test_text_scores(spark):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+def answered(asked, counts):
+    """(group, bucket, answer) for all messages, and the spread words that are no states."""
+    spread, answers, sums = suffix_tree.SpreadWords.of(counts), [], Counter()
+    for bucket, messages in asked.items():
+        found, own_sums = suffix_tree.add_up_pairs([m[1] for m in messages], [m[2] for m in messages], spread)
+        answers += [(at, bucket, answer) for (at, *_), answer in zip(messages, found)]
+        for code, gain, covered in own_sums.tolist():
+            sums[code, "gain"] += gain
+            sums[code, "covered"] += covered
+    rows = [(code, sums[code, "gain"], sums[code, "covered"]) for code in {code for code, _ in sums}]
+    return answers, spread.plain(np.array(rows, suffix_tree.SUMS))
+
+
 @pytest.mark.parametrize("spread_above", [30, 10**6])
 def test_word_states_equal_plain_counts(monkeypatch, spread_above):
     monkeypatch.setattr(suffix_tree, "SPREAD_ABOVE", spread_above)
@@ -74,13 +87,11 @@ def test_word_states_equal_plain_counts(monkeypatch, spread_above):
         for bucket, codes, n in own.asks(group, seen, total):
             asked.setdefault(bucket, []).append((len(groups), codes, n))
         groups.append((group, seen, own, {}))
-    for bucket, messages in asked.items():
-        for (at, *_), answer in zip(messages, suffix_tree.add_up_pairs([m[1] for m in messages], [m[2] for m in messages])):
-            groups[at][3][bucket] = answer
+    answers, plain = answered(asked, counts)
+    for at, bucket, answer in answers:
+        groups[at][3][bucket] = answer
 
     def is_state(word):
-        if counts[word] > spread_above:
-            return True
         weight = 2 * counts[word] ** 0.8
         own = {w: ((pairs[word, w] + weight * p) / (counts[word] + weight), p) for w, p in chances.items()}
         return sum(a * math.log2(a / p) for a, p in own.values()) >= suffix_tree.MIN_DIVERGENCE
@@ -88,8 +99,9 @@ def test_word_states_equal_plain_counts(monkeypatch, spread_above):
     chances = {w: 2 ** (round(8 * math.log2(n / total)) / 8) for w, n in counts.items()}
     states = {w for w, n in counts.items() if n > 1 and is_state(w)}
     assert {b"a", b"x", b""} <= states
+    assert len(plain) == sum(n > spread_above and w not in states for w, n in counts.items())
     for group, seen, own, answers in groups:
-        found = own.log_chances(seen, np.full(len(group.at), -2.0), answers)
+        found = own.log_chances(seen, np.full(len(group.at), -2.0), answers, plain)
         expected = []
         for before, word in ((b, w) for words in group.words for b, w in zip([b"", *words], words)):
             weight = 2 * counts[before] ** 0.8
@@ -97,6 +109,19 @@ def test_word_states_equal_plain_counts(monkeypatch, spread_above):
         assert np.allclose(found, expected)
 
 
+@pytest.mark.parametrize("spread_above", [100, 10**6])
+def test_frequent_words_are_states_only_if_their_followers_diverge(monkeypatch, spread_above):
+    monkeypatch.setattr(suffix_tree, "SPREAD_ABOVE", spread_above)
+    words = ["a", "a", "b", "b"] * 500  # after either word both are as frequent as anywhere
+    group = suffix_tree.WordGroup(pa.table({"doc_id": [1], "held_out": [False], "text": [" ".join(words)]}), 3)
+    counts = Counter(w for own in group.words for w in own)
+    seen = np.array([counts[w] for w in group.distinct])
+    pairs = suffix_tree.WordPairs(group, seen, 3)
+    answers, plain = answered({bucket: [(0, codes, n)] for bucket, codes, n in pairs.asks(group, seen, len(group.at))}, counts)
+    found = pairs.log_chances(seen, np.full(len(group.at), -2.0), {bucket: answer for _, bucket, answer in answers}, plain)
+    assert (found == -2).all()
+
+
 def test_states_are_distributions(spark):
     rng = random.Random(9)
     packed = [(bytes([32]).join(bytes(rng.choice([1, 1, 2, 3]) for _ in range(20)) for _ in range(50)),)]
