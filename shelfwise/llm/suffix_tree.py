@@ -16,17 +16,18 @@ to decide whether the word is a state.
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.corpus import fold, read_corpus, saved
 from shelfwise.llm.hashing import mixed
+from shelfwise.llm.words import numbered_words
 
 DOCUMENTS_PER_GROUP = 256
 MAX_CONTEXT = 4  # symbols
@@ -135,19 +136,23 @@ class WordGroup:
     """Documents of a group in a fixed order, and their distinct words by bucket."""
 
     def __init__(self, table: pa.Table, n_buckets: int):
-        columns = (table.column(c).to_pylist() for c in ("doc_id", "held_out", "text"))
-        self.rows = sorted(zip(*columns), key=lambda r: (r[0] is not None, r[0] or 0, r[2] or ""))
-        self.words = [(text or "").encode("utf-8", "surrogatepass").lower().split() + [b""] for *_, text in self.rows]
-        self.distinct = list(dict.fromkeys(chain.from_iterable(self.words)))
-        place = dict(zip(self.distinct, range(len(self.distinct))))
-        self.at = np.fromiter(map(place.__getitem__, chain.from_iterable(self.words)), np.int64)
-        self.text = np.repeat(np.arange(len(self.words)), [len(own) for own in self.words])
-        self.learned = np.array([not held_out for _, held_out, _ in self.rows])[self.text]
-        self.end = place[b""]
+        table = table.select(["doc_id", "held_out", "text"]).combine_chunks()
+        table = table.take(pc.sort_indices(table, [("doc_id", "ascending"), ("text", "ascending")], null_placement="at_start"))
+        self.rows = table.select(["doc_id", "held_out"])
+        texts = pa.concat_arrays(table.column("text").chunks or [pa.array([], pa.string())])
+        words, at, sizes = numbered_words(pc.ascii_lower(texts))
+        self.distinct, self.end = [*words, b""], len(words)
+        self.at = np.insert(at, np.cumsum(sizes), self.end)
+        self.text = np.repeat(np.arange(len(sizes)), sizes + 1)
+        self.learned = ~table.column("held_out").to_numpy().astype(bool)[self.text]
         self.hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.distinct), np.uint64, len(self.distinct))
-        self.buckets = defaultdict(list)
-        for at, bucket in enumerate((self.hashes % np.uint64(n_buckets)).tolist()):
-            self.buckets[bucket].append(at)
+        self.buckets = _places(self.hashes % np.uint64(n_buckets), n_buckets)
+
+    @property
+    def words(self) -> list[list[bytes]]:
+        """The words of each text, with its end."""
+        starts = np.flatnonzero(np.diff(self.text, prepend=-1))[1:]
+        return [[self.distinct[at] for at in own.tolist()] for own in np.split(self.at, starts)]
 
     def total_counts(self, answers: dict[int, bytes]) -> np.ndarray:
         """The training count of each distinct word, from the buckets' answers."""
@@ -175,10 +180,7 @@ class WordPairs:
         spread = np.flatnonzero(seen[self.first] > SPREAD_ABOVE)
         part = follower[spread] % (seen[self.first[spread]] // SPREAD_ABOVE + 1).astype(np.uint64)
         context[spread] = mixed(context[spread] + part)
-        bucket = (context % np.uint64(n_buckets)).astype(np.int64)
-        order = np.argsort(bucket.astype(np.min_scalar_type(n_buckets)), kind="stable")  # fast for short numbers
-        own, starts = np.unique(bucket[order], return_index=True)
-        self.buckets = dict(zip(own.tolist(), np.split(order, starts[1:])))
+        self.buckets = _places(context % np.uint64(n_buckets), n_buckets)
 
     def asks(self, group: WordGroup, seen: np.ndarray, n_tokens: int):
         """For each bucket the pairs' codes, with how rare the follower is, and their counts in this group."""
@@ -265,6 +267,13 @@ def add_up_pairs(asked: list[bytes], counts: list[bytes], spread: SpreadWords) -
     return [_planes(part) for part in np.split(answer, np.cumsum(sizes)[:-1])], sums
 
 
+def _places(buckets: np.ndarray, n_buckets: int) -> dict[int, np.ndarray]:
+    """For each bucket where it stands among ``buckets``, in ascending order."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")  # fast for short numbers
+    own, starts = np.unique(buckets[order], return_index=True)
+    return dict(zip(own.tolist(), np.split(order, starts[1:])))
+
+
 def _planes(values: np.ndarray) -> bytes:
     """All first bytes, then all second ones and so on, which compresses better."""
     return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
@@ -342,7 +351,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         counts = np.bincount(group.at[group.learned], minlength=len(group.distinct))
         rows = []
         for bucket, own in group.buckets.items():
-            rows.append((bucket, key[0].as_py(), b" ".join([group.distinct[at] for at in own]), counts[own].tobytes()))
+            rows.append((bucket, key[0].as_py(), b" ".join([group.distinct[at] for at in own.tolist()]), counts[own].tobytes()))
         return _packed(rows)
 
     def add_up(key, table):
@@ -368,8 +377,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def encode(batches):
         for batch in batches:
-            texts = [known.encode((t or "").encode("utf-8", "surrogatepass").lower().split()) for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_pydict({"symbols": pa.array([bytes([EDGE]).join(texts)] if texts else [], pa.binary())})
+            words, at, sizes = numbered_words(pc.ascii_lower(batch.column(0)))
+            symbols = np.frombuffer(known.encode(words), np.uint8)[at]
+            texts = np.insert(symbols, np.cumsum(sizes)[:-1], EDGE).tobytes()
+            yield pa.RecordBatch.from_pydict({"symbols": pa.array([texts] if len(sizes) else [], pa.binary())})
 
     tree = grow_tree(saved(docs.where(~F.col("held_out")).select("text").mapInArrow(encode, "symbols binary"), "symbols"), known.n_tokens)
 
@@ -406,11 +417,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
         classes[group.end] = EDGE
         shorter = tree.symbol_scores(classes[group.at[:-1]].tobytes()) + within[group.at]
         chances = pairs.log_chances(seen, shorter, {-1 - bucket: own for bucket, own in answers.items() if bucket < 0}, plain)
-        n = len(group.rows)
-        doc_ids, held_out, _ = zip(*group.rows)
+        n = group.rows.num_rows
+        doc_ids, held_out = group.rows.columns
         columns = [doc_ids, held_out, np.bincount(group.text, minlength=n), np.bincount(group.text[seen[group.at] > 0], minlength=n),
                    np.full(n, known.n_tokens), np.bincount(group.text, base[group.at], n), np.bincount(group.text, chances, n)]
-        return pa.table([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=names)
+        return pa.table([c.cast(kind) if isinstance(c, pa.ChunkedArray) else pa.array(c, kind) for c, kind in zip(columns, kinds)], names=names)
 
     names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
