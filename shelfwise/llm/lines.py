@@ -14,7 +14,7 @@ Everything is built from Spark's own functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.corpus import read_corpus, saved
@@ -23,6 +23,8 @@ MAX_EDITS = 3
 CHARS_PER_EDIT = 10  # shorter lines say too little to count as copied when they differ
 BLOCK_CHARS = 1 << 17  # of lines that a line is compared with at a time
 LINES_PER_PART = 10_000  # that visit one copy of a block
+FILTER_BITS = 1 << 26  # 8 MB
+BITMAP_BITS = 1 << 15  # of each of Spark's bitmaps
 WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
@@ -31,33 +33,32 @@ def allowed_edits(size: Column, max_edits: int, chars_per_edit: int) -> Column:
     return F.least(F.floor(size / chars_per_edit), F.lit(max_edits)).cast("int")
 
 
-def _windows(max_edits: int) -> Column:
-    """Every segment by its number from the start or the end, at its own place and shifted by as many edits."""
-    sides = ((False, max_edits // 2 + 1), (True, max_edits - max_edits // 2))
-    return F.array(*[F.struct(F.lit(end).alias("from_end"), F.lit(number).alias("number"), F.lit(shift).alias("shift"))
-                     for end, segments in sides for number in range(segments) for shift in range(-number, number + 1)])
-
-
 def segment_keys(lines: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
     """hash and key: each ``line`` shares a key with all lines close to it.
 
     Lines are cut by their length in steps of ``chars_per_edit``.  A line that is only just in its step is
-    also cut like those in the step below.  Cuts and windows are rows, which keeps the generated code small.
+    also cut like those in the step below.  Every segment is taken at its own place and shifted by as many
+    edits as there are segments between it and the nearer end.
     """
     own = F.floor(F.col("size") / chars_per_edit).cast("int")
-    below = F.when(F.col("size") % chars_per_edit < F.least(own - 1, F.lit(max_edits)), own - 1).otherwise(0)
-    cuts = lines.withColumn("size", F.length("line")).select("hash", "line", "size", F.explode(F.array(own, below)).alias("step"))
+    below = F.when(F.col("size") % chars_per_edit < F.least(own - 1, F.lit(max_edits)), own - 1)
+    cuts = lines.withColumn("size", F.length("line")).select(
+        "hash", "line", "size", F.explode(F.array_compact(F.array(own, below))).alias("step")).where("step > 0")
     edits = F.least("step", F.lit(max_edits))
-    cuts = cuts.where("step > 0").select("hash", "line", "size", "step", edits.alias("edits"), F.floor(
-        F.col("step") * chars_per_edit / (edits + 1)).cast("int").alias("width"))
-    found = cuts.select("*", F.explode(_windows(max_edits)).alias("window")).select("*", "window.*")
+    cuts = cuts.withColumn("edits", edits).withColumn(
+        "width", F.floor(F.col("step") * chars_per_edit / (edits + 1)).cast("int"))
     from_start = F.shiftright("edits", 1)  # number of the last segment that is placed from the start
-    present = F.when(F.col("from_end"), F.col("number") < F.col("edits") - from_start).otherwise(F.col("number") <= from_start)
-    start = F.when(F.col("from_end"), F.col("size") - F.col("width") * (F.col("number") + 1)).otherwise(
-        F.col("width") * F.col("number")) + F.col("shift") + 1
-    inside = (start >= 1) & (start + F.col("width") <= F.col("size") + 1)
-    return found.where(present & inside).select(
-        "hash", F.xxhash64("from_end", "number", "step", F.substring("line", start, F.col("width"))).alias("key"))
+    keys = []
+    for from_end, segments in ((False, max_edits // 2 + 1), (True, max_edits - max_edits // 2)):
+        for number in range(segments):
+            present = F.col("edits") - from_start > number if from_end else from_start >= number
+            place = F.col("size") - F.col("width") * (number + 1) if from_end else F.col("width") * number
+            for shift in range(-number, number + 1):
+                start = place + shift + 1
+                inside = (start >= 1) & (start + F.col("width") <= F.col("size") + 1)
+                segment = F.substring("line", start, F.col("width"))
+                keys.append(F.when(present & inside, F.xxhash64(F.lit(from_end), F.lit(number), "step", segment)))
+    return cuts.select("hash", F.explode(F.array(*keys)).alias("key")).where("key is not null")
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -73,16 +74,27 @@ def document_lines(docs: DataFrame) -> DataFrame:
                         F.xxhash64(F.lit(1), "line").alias("check"), "line")
 
 
+def maybe_among(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The ``rows`` whose hash is in ``hashes``, and a few others: a test against one bit for each hash.
+
+    The bits are of fixed size, so every task can hold them however many hashes there are.
+    """
+    bit = F.pmod("hash", F.lit(FILTER_BITS))
+    part, at = F.floor(bit / BITMAP_BITS).alias("part"), bit % BITMAP_BITS
+    bitmaps = hashes.groupBy(part).agg(F.bitmap_construct_agg(at).alias("bitmap"))
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (at % 8).cast("int")) == 1
+    return rows.withColumn("part", part).join(F.broadcast(bitmaps), "part").where(is_set).drop("part", "bitmap")
+
+
 def lines_that_meet(lines: DataFrame, max_edits: int, chars_per_edit: int) -> tuple[DataFrame, DataFrame]:
     """Which different lines share a key (key, hash), and those lines (hash, check, line, size, first place)."""
     lines = lines.where(F.length("line") >= chars_per_edit)
-    keys = segment_keys(lines, max_edits, chars_per_edit)
-    span = keys.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
-    shared = saved(span.where("low <> high").select("key"), "shared_segments")
-    members = saved(keys.join(shared, "key").select("key", "hash").distinct(), "segment_members")
-    hashes = saved(members.select("hash").distinct(), "met_hashes")  # of known size, so it may be broadcast
-    met = lines.join(hashes, "hash", "left_semi").groupBy("hash", "check").agg(
-        F.min("place").alias("place"), F.first("line").alias("line"))
+    sharing = Window.partitionBy("key")
+    keys = segment_keys(lines, max_edits, chars_per_edit).select(
+        "key", "hash", (F.min("hash").over(sharing) < F.max("hash").over(sharing)).alias("shared"))
+    members = saved(keys.where("shared").select("key", "hash").distinct(), "segment_members")
+    met = maybe_among(lines, members).groupBy("hash", "check").agg(F.min("place").alias("place"), F.first("line").alias("line"))
     return members, saved(met.withColumn("size", F.length("line")), "met_lines")
 
 
@@ -134,7 +146,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, chars_per_edit:
         raise ValueError("max_edits must not exceed chars_per_edit")
     lines = document_lines(docs.select("doc_id", "text"))
     changed = close_to_earlier(lines, max_edits, chars_per_edit).withColumn("changed", F.lit(True))
-    lines = lines.drop("line")
+    lines = saved(lines.drop("line"), "line_hashes")
     known = lines.groupBy("hash", "check").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     known = known.join(changed, ["hash", "check"], "left").where("n > 1 or changed")
     repeated = lines.join(known, ["hash", "check"]).where("changed or place <> first")

@@ -96,6 +96,12 @@ def test_many_near_copies_of_a_line_take_no_pairs(spark):
     assert [r["doc"]["doc_id"] for r in cut] == [0]
 
 
+def test_filter_by_hashes_loses_none(spark):
+    hashes = spark.range(4000).selectExpr("id", "xxhash64(id) AS hash")
+    kept = {r["id"] for r in lines.maybe_among(hashes, hashes.where("id % 4 = 0")).collect()}
+    assert set(range(0, 4000, 4)) <= kept and len(kept) < 1100
+
+
 def test_rows_with_equal_ids_do_not_touch_each_other(spark):
     rows = [(1, "one\ntwo\nthree"), (1, "four\nfive\nsix"), (1, "four\nfive\nsix"), (None, "one"), (None, "seven\neight"), (2, "nine\none")]
     cut = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
